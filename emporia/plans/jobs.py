@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporia.operators import reports
+from emporia.operators import (catalog, cleaning, contacts, insights, inventory, recommend, reports, segments,
+                               timeseries)
 from emporia.sources.tables import TableSource
 
 
@@ -61,3 +62,280 @@ def payment_mix_by_country(spark: SparkSession, source: str) -> DataFrame:
 def city_revenue_per_customer(spark: SparkSession, source: str) -> DataFrame:
     t = TableSource(spark, source)
     return reports.city_revenue_per_customer(t.customers, t.shop_orders, t.order_items)
+
+
+# Cleaning and reconciliation.
+
+def dedupe_order_items(spark: SparkSession, source: str) -> DataFrame:
+    return cleaning.dedupe_order_items(TableSource(spark, source).order_items)
+
+
+def flag_returns(spark: SparkSession, source: str) -> DataFrame:
+    return cleaning.flag_returns(TableSource(spark, source).order_items)
+
+
+def return_rate_crosscheck(spark: SparkSession, source: str) -> DataFrame:
+    t = TableSource(spark, source)
+    return cleaning.return_rate_crosscheck(t.order_items, t.products)
+
+
+def clean_reviews(spark: SparkSession, source: str) -> DataFrame:
+    return cleaning.clean_reviews(TableSource(spark, source).reviews)
+
+
+def flag_price_outliers(spark: SparkSession, source: str) -> DataFrame:
+    return cleaning.flag_price_outliers(TableSource(spark, source).products)
+
+
+def approx_price_outliers(spark: SparkSession, source: str) -> DataFrame:
+    return cleaning.approx_price_outliers(TableSource(spark, source).products)
+
+
+def clean_customers(spark: SparkSession, source: str) -> DataFrame:
+    return cleaning.clean_customers(TableSource(spark, source).customers)
+
+
+def sales_lines(spark: SparkSession, source: str) -> DataFrame:
+    t = TableSource(spark, source)
+    return cleaning.sales_lines(t.order_items, t.shop_orders)
+
+
+def catalog_coverage(spark: SparkSession, source: str) -> DataFrame:
+    t = TableSource(spark, source)
+    return catalog.catalog_coverage(t.products, t.supplier_catalog)
+
+
+def enrich_products(spark: SparkSession, source: str) -> DataFrame:
+    t = TableSource(spark, source)
+    return catalog.enrich_products(t.products, t.supplier_catalog)
+
+
+def supplier_only_skus(spark: SparkSession, source: str) -> DataFrame:
+    t = TableSource(spark, source)
+    return catalog.supplier_only_skus(t.supplier_catalog, t.products)
+
+
+# The old CRM export.
+
+def drop_junk_customers(spark: SparkSession, source: str) -> DataFrame:
+    return contacts.drop_junk_customers(TableSource(spark, source).legacy_customers)
+
+
+def normalize_contacts(spark: SparkSession, source: str) -> DataFrame:
+    return contacts.normalize_contacts(TableSource(spark, source).legacy_customers)
+
+
+def standardize_dates(spark: SparkSession, source: str) -> DataFrame:
+    return contacts.standardize_dates(TableSource(spark, source).legacy_customers)
+
+
+def _prepared_legacy(spark: SparkSession, source: str) -> DataFrame:
+    legacy = TableSource(spark, source).legacy_customers
+    return (legacy.transform(contacts.drop_junk_customers).transform(contacts.normalize_contacts)
+            .transform(contacts.standardize_dates))
+
+
+def dedupe_by_email(spark: SparkSession, source: str) -> DataFrame:
+    return contacts.dedupe_by_email(_prepared_legacy(spark, source))
+
+
+def dedupe_by_name_city(spark: SparkSession, source: str) -> DataFrame:
+    return contacts.dedupe_by_name_city(contacts.dedupe_by_email(_prepared_legacy(spark, source)))
+
+
+def clean_legacy_customers(spark: SparkSession, source: str) -> DataFrame:
+    return contacts.clean_legacy_customers(TableSource(spark, source).legacy_customers)
+
+
+# Time series.
+
+def _sales(t: TableSource) -> DataFrame:
+    return cleaning.sales_lines(t.order_items, t.shop_orders)
+
+
+def category_month_pivot(spark: SparkSession, source: str) -> DataFrame:
+    t = TableSource(spark, source)
+    return timeseries.category_month_pivot(_sales(t), t.products)
+
+
+def weekly_active_customers(spark: SparkSession, source: str) -> DataFrame:
+    return timeseries.weekly_active_customers(TableSource(spark, source).shop_orders)
+
+
+def approx_weekly_active_customers(spark: SparkSession, source: str) -> DataFrame:
+    return timeseries.approx_weekly_active_customers(TableSource(spark, source).shop_orders)
+
+
+def daily_revenue_rolling(spark: SparkSession, source: str) -> DataFrame:
+    return timeseries.daily_revenue_rolling(_sales(TableSource(spark, source)))
+
+
+def monthly_revenue(spark: SparkSession, source: str) -> DataFrame:
+    return timeseries.monthly_revenue(_sales(TableSource(spark, source)))
+
+
+def fit_revenue_trend(spark: SparkSession, source: str) -> DataFrame:
+    return timeseries.fit_revenue_trend(timeseries.monthly_revenue(_sales(TableSource(spark, source))))
+
+
+def revenue_forecast(spark: SparkSession, source: str) -> DataFrame:
+    return timeseries.revenue_forecast(timeseries.monthly_revenue(_sales(TableSource(spark, source))))
+
+
+def trend_series(spark: SparkSession, source: str) -> DataFrame:
+    return timeseries.trend_series(timeseries.monthly_revenue(_sales(TableSource(spark, source))))
+
+
+def revenue_seasonality(spark: SparkSession, source: str) -> DataFrame:
+    return timeseries.revenue_seasonality(_sales(TableSource(spark, source)))
+
+
+# Segments.
+
+def _metrics(t: TableSource) -> DataFrame:
+    return segments.rfm_metrics(t.customers, t.shop_orders, _sales(t))
+
+
+def rfm_metrics(spark: SparkSession, source: str) -> DataFrame:
+    return _metrics(TableSource(spark, source))
+
+
+def quantile_score(spark: SparkSession, source: str) -> DataFrame:
+    return segments.quantile_score(_metrics(TableSource(spark, source)), "monetary")
+
+
+def rfm_segments(spark: SparkSession, source: str) -> DataFrame:
+    return segments.rfm_segments(_metrics(TableSource(spark, source)))
+
+
+def approx_rfm_segments(spark: SparkSession, source: str) -> DataFrame:
+    return segments.approx_rfm_segments(_metrics(TableSource(spark, source)))
+
+
+def rfm_distribution(spark: SparkSession, source: str) -> DataFrame:
+    return segments.rfm_distribution(segments.rfm_segments(_metrics(TableSource(spark, source))))
+
+
+def segment_revenue(spark: SparkSession, source: str) -> DataFrame:
+    t = TableSource(spark, source)
+    return insights.segment_revenue(segments.rfm_segments(_metrics(t)), t.customers)
+
+
+# Recommendations.
+
+def popular_products(spark: SparkSession, source: str) -> DataFrame:
+    return recommend.popular_products(_sales(TableSource(spark, source)))
+
+
+def _matrix(t: TableSource) -> DataFrame:
+    sales = _sales(t)
+    return recommend.purchase_matrix(sales, recommend.popular_products(sales))
+
+
+def purchase_matrix(spark: SparkSession, source: str) -> DataFrame:
+    return _matrix(TableSource(spark, source))
+
+
+def product_similarity(spark: SparkSession, source: str) -> DataFrame:
+    return recommend.product_similarity(_matrix(TableSource(spark, source)))
+
+
+def recommend_products(spark: SparkSession, source: str) -> DataFrame:
+    matrix = _matrix(TableSource(spark, source))
+    return recommend.recommend_products(matrix, recommend.product_similarity(matrix))
+
+
+# Inventory.
+
+def demand_stats(spark: SparkSession, source: str) -> DataFrame:
+    return inventory.demand_stats(_sales(TableSource(spark, source)))
+
+
+def _candidates(t: TableSource) -> DataFrame:
+    return inventory.stock_candidates(inventory.demand_stats(_sales(t)), t.products, t.supplier_catalog)
+
+
+def stock_candidates(spark: SparkSession, source: str) -> DataFrame:
+    return _candidates(TableSource(spark, source))
+
+
+def stockout_risk(spark: SparkSession, source: str) -> DataFrame:
+    return inventory.stockout_risk(_candidates(TableSource(spark, source)))
+
+
+def reorder_points(spark: SparkSession, source: str) -> DataFrame:
+    return inventory.reorder_points(_candidates(TableSource(spark, source)))
+
+
+def tightest_stock_cover(spark: SparkSession, source: str) -> DataFrame:
+    return inventory.tightest_stock_cover(_candidates(TableSource(spark, source)))
+
+
+def stockout_interval(spark: SparkSession, source: str) -> DataFrame:
+    return inventory.stockout_interval(inventory.stockout_risk(_candidates(TableSource(spark, source))))
+
+
+def service_level_reorder_points(spark: SparkSession, source: str) -> DataFrame:
+    return inventory.service_level_reorder_points(_candidates(TableSource(spark, source)))
+
+
+def top_stockout_risks(spark: SparkSession, source: str) -> DataFrame:
+    cands = _candidates(TableSource(spark, source))
+    return insights.top_stockout_risks(inventory.stockout_risk(cands), inventory.reorder_points(cands))
+
+
+# Insights.
+
+def category_margin(spark: SparkSession, source: str) -> DataFrame:
+    t = TableSource(spark, source)
+    return insights.category_margin(insights.order_lines(t.order_items, t.shop_orders), t.products)
+
+
+def returns_impact(spark: SparkSession, source: str) -> DataFrame:
+    t = TableSource(spark, source)
+    return insights.returns_impact(insights.order_lines(t.order_items, t.shop_orders))
+
+
+def rating_repeat_correlation(spark: SparkSession, source: str) -> DataFrame:
+    t = TableSource(spark, source)
+    return insights.rating_repeat_correlation(_sales(t), t.reviews)
+
+
+def session_conversion(spark: SparkSession, source: str) -> DataFrame:
+    t = TableSource(spark, source)
+    return insights.session_conversion(t.web_sessions, t.customers, _sales(t))
+
+
+def category_scorecard(spark: SparkSession, source: str) -> DataFrame:
+    t = TableSource(spark, source)
+    return insights.category_scorecard(
+        reports.category_revenue(t.order_items, t.products, t.shop_orders),
+        reports.category_return_rate(t.order_items, t.products),
+        insights.category_margin(insights.order_lines(t.order_items, t.shop_orders), t.products))
+
+
+def product_scorecard(spark: SparkSession, source: str) -> DataFrame:
+    t = TableSource(spark, source)
+    cands = _candidates(t)
+    return insights.product_scorecard(
+        t.products, t.order_items, t.reviews, cleaning.flag_price_outliers(t.products), t.supplier_catalog,
+        inventory.stockout_risk(cands), inventory.reorder_points(cands))
+
+
+def headline_findings(spark: SparkSession, source: str) -> DataFrame:
+    t = TableSource(spark, source)
+    sales = _sales(t)
+    cands = _candidates(t)
+    lines = insights.order_lines(t.order_items, t.shop_orders)
+    monthly = timeseries.monthly_revenue(sales)
+    return insights.headline_findings(
+        insights.segment_revenue(segments.rfm_segments(segments.rfm_metrics(t.customers, t.shop_orders, sales)),
+                                 t.customers),
+        timeseries.revenue_seasonality(sales),
+        insights.category_margin(lines, t.products),
+        insights.rating_repeat_correlation(sales, t.reviews),
+        insights.session_conversion(t.web_sessions, t.customers, sales),
+        timeseries.fit_revenue_trend(monthly),
+        insights.top_stockout_risks(inventory.stockout_risk(cands), inventory.reorder_points(cands)),
+        insights.returns_impact(lines),
+    )
