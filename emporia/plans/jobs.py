@@ -7,10 +7,16 @@ scheduler or notebook calls; the operators themselves take DataFrames.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from emporia.operators import (catalog, cleaning, contacts, insights, inventory, recommend, reports, segments,
-                               timeseries)
+from emporia.operators import (audit, catalog, cleaning, contacts, insights, inventory, quality, recommend, reports,
+                               segments, timeseries)
+from emporia.plans import stages
+from emporia.sources import sql, tables, workspace
+from emporia.sources.stages import read_stage
 from emporia.sources.tables import TableSource
 
 
@@ -339,3 +345,66 @@ def headline_findings(spark: SparkSession, source: str) -> DataFrame:
         insights.top_stockout_risks(inventory.stockout_risk(cands), inventory.reorder_points(cands)),
         insights.returns_impact(lines),
     )
+
+
+# Sources, audit and quality.
+
+def load_operational_tables(spark: SparkSession, source: str) -> DataFrame:
+    return tables.load_operational_tables(spark, source)
+
+
+# A statement that gives the yearly order count, customers and gross revenue by payment method.
+DEFAULT_STATEMENT = """
+SELECT year(o.order_date) AS order_year, lower(o.payment_method) AS payment_method,
+       COUNT(DISTINCT o.order_id) AS orders, COUNT(DISTINCT o.customer_id) AS customers,
+       CAST(ROUND(SUM(CASE WHEN i.quantity > 0 THEN
+         CAST(i.quantity AS DECIMAL(10,0)) * CAST(i.unit_price AS DECIMAL(18,6))
+         * (1 - CAST(i.discount AS DECIMAL(9,6))) END), 2) AS DOUBLE) AS gross_revenue
+FROM shop_orders o JOIN order_items i ON i.order_id = o.order_id
+GROUP BY year(o.order_date), lower(o.payment_method)
+"""
+
+
+def run_sql(spark: SparkSession, source: str, statement: str = DEFAULT_STATEMENT) -> DataFrame:
+    t = tables.load_tables(spark, source, include_external=False)
+    return sql.run_sql(spark, t.as_dict(), statement)
+
+
+def cleaning_audit(spark: SparkSession, source: str) -> DataFrame:
+    return audit.cleaning_audit(tables.load_tables(spark, source))
+
+
+def quarantine_order_lines(spark: SparkSession, source: str) -> DataFrame:
+    t = TableSource(spark, source)
+    return quality.quarantine_order_lines(t.order_items, t.shop_orders, t.products)
+
+
+# Stages. Outputs go to a new folder under the session's shared checkpoint folder.
+
+def sql_report_batch(spark: SparkSession, source: str) -> DataFrame:
+    out = workspace.fresh_dir(spark, "reports")
+    written = stages.sql_report_batch(tables.load_tables(spark, source, include_external=False), out)
+    counts = [read_stage(spark, out, n).agg(F.count(F.lit(1)).alias("row_count"))
+              .select(F.lit(n).alias("table_name"), "row_count") for n in written]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def clean_stage(spark: SparkSession, source: str) -> DataFrame:
+    return stages.clean_stage(spark, tables.load_tables(spark, source), workspace.fresh_dir(spark, "stages"))
+
+
+def model_stage(spark: SparkSession, source: str) -> DataFrame:
+    out = workspace.fresh_dir(spark, "stages")
+    stages.clean_stage(spark, tables.load_tables(spark, source), out)
+    return stages.model_stage(spark, out)
+
+
+def report_stage(spark: SparkSession, source: str) -> DataFrame:
+    out = workspace.fresh_dir(spark, "stages")
+    stages.clean_stage(spark, tables.load_tables(spark, source), out)
+    stages.model_stage(spark, out)
+    return stages.report_stage(spark, out)
+
+
+def full_run(spark: SparkSession, source: str) -> DataFrame:
+    return stages.full_run(spark, tables.load_tables(spark, source), workspace.fresh_dir(spark, "stages"))
