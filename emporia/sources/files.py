@@ -38,7 +38,8 @@ CSV_OPTIONS = {
     "inferSchema": "false",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
+    # An unquoted empty field is NULL; a quoted empty field ("") is the empty string.
+    "nullValue": "\u0000",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
