@@ -97,8 +97,10 @@ def load_tables(spark: SparkSession, source: str, format: str = "parquet",
 
 
 def _count_all(df: DataFrame) -> DataFrame:
-    # Hashing every column keeps the casts in the plan; a bare count would prune them.
-    return df.agg(F.count(F.hash(*[F.col(c) for c in df.columns])).alias("row_count"))
+    # Hashing every column keeps the casts in the plan; a bare count, or a count of a
+    # never-NULL expression, is simplified to count(1) and would prune them.
+    h = F.hash(*[F.col(c) for c in df.columns])
+    return df.agg((F.count_if(h >= 0) + F.count_if(h < 0)).alias("row_count"))
 
 
 def load_operational_tables(spark: SparkSession, source: str, format: str = "parquet") -> DataFrame:
