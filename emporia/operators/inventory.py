@@ -5,11 +5,11 @@ days it sold. Days without sales are not counted as zeros, which overstates
 demand for slow sellers; it is kept because the shop's reorder policy was
 set on this measure.
 
-Stockout risk is simulated on executors. Each (product, trial, day) gets a
-standard normal draw from a 64-bit hash of (seed, product, trial, day) by
-Box-Muller, so results do not depend on partitioning or on which executor
-runs a task, and a lost task recomputes the same draws. The 14 days of a
-trial are summed inside one expression, so a trial is one row. Trials are
+Stockout risk is simulated on executors. Each (product, trial, pair of days)
+gets two standard normal draws by Box-Muller from a 64-bit hash of (seed,
+product, trial, pair), so results do not depend on partitioning or on which
+executor runs a task, and a lost task recomputes the same draws. The days of
+a trial are summed inside one expression, so a trial is one row. Trials are
 generated in blocks spread over a fixed number of partitions.
 """
 
@@ -67,17 +67,18 @@ WHERE st.sale_days >= 40 AND st.product_id IN (SELECT product_id FROM products)
 """
 
 
-def _uniform(seed: int, product: Column, trial: Column, day: Column, stream: int) -> Column:
-    """Uniform in (0, 1) from the top 53 bits of a 64-bit hash."""
-    h = F.xxhash64(F.lit(seed), F.lit(stream), product, trial, day)
-    return (F.shiftrightunsigned(h, 11).cast("double") + F.lit(0.5)) / F.lit(float(2 ** 53))
+def _normal_pair(seed: int, product: Column, trial: Column, pair: int) -> tuple[Column, Column]:
+    """Two independent standard normal draws by Box-Muller from one 64-bit hash.
 
-
-def _normal(seed: int, product: Column, trial: Column, day: Column) -> Column:
-    """Standard normal draw by Box-Muller from two hashed uniforms."""
-    u1 = _uniform(seed, product, trial, day, 1)
-    u2 = _uniform(seed, product, trial, day, 2)
-    return F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2 * math.pi) * u2)
+    The high and low 32 bits of xxhash64(seed, product, trial, pair) give two
+    uniforms in (0, 1); the pair yields r cos(t) and r sin(t).
+    """
+    h = F.xxhash64(F.lit(seed), product, trial, F.lit(pair))
+    u1 = (F.shiftrightunsigned(h, 32).cast("double") + F.lit(0.5)) / F.lit(float(2 ** 32))
+    u2 = ((h.bitwiseAND(F.lit(0xFFFFFFFF))).cast("double") + F.lit(0.5)) / F.lit(float(2 ** 32))
+    r = F.sqrt(F.lit(-2.0) * F.log(u1))
+    angle = F.lit(2 * math.pi) * u2
+    return r * F.cos(angle), r * F.sin(angle)
 
 
 def simulate_lead_time_demand(candidates: DataFrame, lead_days: int = 14, trials: int = 10_000, seed: int = 42,
@@ -104,10 +105,12 @@ def simulate_lead_time_demand(candidates: DataFrame, lead_days: int = 14, trials
                            F.least(F.col("_block") * TRIAL_BLOCK + TRIAL_BLOCK, F.lit(trials)) - 1)
     rows = spread.select("*", F.explode(trial_ids).alias("trial"))
     pid, trial = F.col("product_id"), F.col("trial")
-    total = F.aggregate(
-        F.sequence(F.lit(1), F.lit(lead_days)), F.lit(0.0),
-        lambda acc, d: acc + F.greatest(F.lit(0.0), F.col("_mu") + F.col("_sd") * _normal(seed, pid, trial, d)),
-    )
+    # The lead-time days are unrolled into one expression so the whole trial
+    # stays inside generated code.
+    draws = []
+    for pair in range((lead_days + 1) // 2):
+        draws.extend(_normal_pair(seed, pid, trial, pair))
+    total = sum((F.greatest(F.lit(0.0), F.col("_mu") + F.col("_sd") * z) for z in draws[:lead_days]), F.lit(0.0))
     return rows.withColumn("demand", total).drop("_mu", "_sd", "_block")
 
 

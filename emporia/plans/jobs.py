@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -234,8 +235,9 @@ def popular_products(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _matrix(t: TableSource) -> DataFrame:
+    # The matrix feeds the product list, the similarity and the scoring passes.
     sales = _sales(t)
-    return recommend.purchase_matrix(sales, recommend.popular_products(sales))
+    return recommend.purchase_matrix(sales, recommend.popular_products(sales)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def purchase_matrix(spark: SparkSession, source: str) -> DataFrame:
