@@ -21,6 +21,10 @@ from pyspark.sql import types as T
 
 from emporia.operators.timeseries import _SALES
 
+# Most products a purchase matrix may hold: the dense blocks and the similarity
+# matrix shipped to tasks grow with its square.
+MAX_MATRIX_PRODUCTS = 2000
+
 
 def popular_products(sales: DataFrame, k: int = 80) -> DataFrame:
     """The k products on the most sales lines (lines, not units), ties by product id."""
@@ -89,6 +93,14 @@ def _block_tools():
     return whole_customers, dense
 
 
+def _matrix_products(matrix: DataFrame) -> list[int]:
+    """The matrix's product ids, checked against the size bound before they are shipped to tasks."""
+    ids = matrix.select("product_id").distinct().orderBy("product_id").limit(MAX_MATRIX_PRODUCTS + 1).collect()
+    if len(ids) > MAX_MATRIX_PRODUCTS:
+        raise ValueError(f"purchase matrix has more than {MAX_MATRIX_PRODUCTS} products; build it from a top-k list")
+    return [r["product_id"] for r in ids]
+
+
 def _by_customer(matrix: DataFrame) -> DataFrame:
     return matrix.select("customer_id", "product_id", "quantity").repartition("customer_id") \
         .sortWithinPartitions("customer_id")
@@ -102,7 +114,7 @@ def product_similarity(matrix: DataFrame) -> DataFrame:
     squared vector lengths. Quantities are integers, so the dot products are
     exact in double precision.
     """
-    products = [r["product_id"] for r in matrix.select("product_id").distinct().orderBy("product_id").collect()]
+    products = _matrix_products(matrix)
     index = {p: i for i, p in enumerate(products)}
     ids = np.array(products, dtype=np.int64)
     whole_customers, dense = _block_tools()
@@ -147,7 +159,7 @@ def recommend_products(matrix: DataFrame, similarity: DataFrame, n: int = 3) ->
     task; each task scores its customers as X @ S, masks owned products, keeps
     positive scores rounded to 9 places and ranks them, ties by product id.
     """
-    products = [r["product_id"] for r in matrix.select("product_id").distinct().orderBy("product_id").collect()]
+    products = _matrix_products(matrix)
     index = {p: i for i, p in enumerate(products)}
     ids = np.array(products, dtype=np.int64)
     sim = np.zeros((len(ids), len(ids)))
