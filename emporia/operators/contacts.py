@@ -87,3 +87,11 @@ def clean_legacy_customers(legacy: DataFrame) -> DataFrame:
         .transform(dedupe_by_name_city)
         .select(*CLEAN_COLUMNS)
     )
+
+
+DROP_JUNK_CUSTOMERS_SQL = r"""
+SELECT * FROM legacy_customers
+WHERE NOT (name_raw IS NULL AND email IS NULL AND signup_date_raw IS NULL AND city IS NULL AND marketing_segment IS NULL)
+  AND NOT COALESCE(lower(regexp_replace(name_raw, '^\s+|\s+$', '', 'g')) IN ('test account', 'test', 'n/a', ''), false)
+  AND NOT COALESCE(lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) = 'test@test.com', false)
+"""

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from emporia.functions.money import line_amount, line_cost, money, ratio
 from emporia.operators.cleaning import dedupe_order_items
-from emporia.operators.reports import amount_sql, product_revenue_ranks
+from emporia.operators.reports import (CATEGORY_RETURN_RATE_SQL, CATEGORY_REVENUE_SQL, amount_sql,
+                                       product_revenue_ranks)
+from emporia.operators.segments import RFM_SEGMENTS_SQL
 from emporia.operators.timeseries import _SALES
 from emporia.schemas import LINE_KEY
 
@@ -231,3 +233,19 @@ def headline_findings(segments: DataFrame, seasonality: DataFrame, margin: DataF
                  F.col("overstatement")),
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+SEGMENT_REVENUE_SQL = f"""
+WITH r AS ({RFM_SEGMENTS_SQL})
+SELECT r.segment, SUM(r.monetary) AS revenue, COUNT(*) AS customers, AVG(c.age) AS mean_age
+FROM r LEFT JOIN customers c ON r.customer_id = c.customer_id GROUP BY r.segment
+"""
+
+
+CATEGORY_SCORECARD_SQL = f"""
+WITH rv AS ({CATEGORY_REVENUE_SQL}), rr AS ({CATEGORY_RETURN_RATE_SQL}), mg AS ({CATEGORY_MARGIN_SQL})
+SELECT COALESCE(rv.category, rr.category, mg.category) AS category, rv.total_revenue, rv.order_count,
+       rr.return_rate, mg.effective_margin_pct
+FROM rv FULL OUTER JOIN rr ON rv.category = rr.category
+FULL OUTER JOIN mg ON COALESCE(rv.category, rr.category) = mg.category
+"""

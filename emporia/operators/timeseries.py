@@ -242,3 +242,37 @@ SELECT a AS intercept, b AS slope,
        sqrt(greatest(syy - sxy * sxy / sxx, 0) / greatest(n - 2, 1)) AS resid_std, CAST(n AS BIGINT) AS n
 FROM f
 """
+
+_FIT_CTE = f"""
+m AS ({MONTHLY_REVENUE_SQL}),
+f AS (SELECT regr_intercept(revenue, month_index) AS a,
+             CASE WHEN regr_sxx(revenue, month_index) > 0 THEN regr_slope(revenue, month_index) END AS b,
+             sqrt(greatest(CASE WHEN regr_sxx(revenue, month_index) > 0
+                                THEN regr_syy(revenue, month_index) - regr_sxy(revenue, month_index) ^ 2
+                                     / regr_sxx(revenue, month_index)
+                                ELSE regr_syy(revenue, month_index) END, 0)
+                  / greatest(regr_count(revenue, month_index) - 2, 1)) AS sd,
+             regr_count(revenue, month_index) AS n, MAX(year_month) AS last_month FROM m)
+"""
+
+REVENUE_FORECAST_SQL = f"""
+WITH {_FIT_CTE}
+SELECT CAST(n + k AS INTEGER) AS month_index,
+       strftime(CAST(last_month || '-01' AS DATE) + to_months(CAST(k + 1 AS INTEGER)), '%Y-%m') AS year_month,
+       a + COALESCE(b, 0) * (n + k) AS forecast,
+       a + COALESCE(b, 0) * (n + k) - 1.96 * sd AS lower,
+       a + COALESCE(b, 0) * (n + k) + 1.96 * sd AS upper
+FROM f, range(0, 2) t(k)
+"""
+
+TREND_SERIES_SQL = f"""
+WITH {_FIT_CTE}
+SELECT 'actual' AS kind, m.month_index, m.year_month, m.revenue AS actual,
+       f.a + COALESCE(f.b, 0) * m.month_index AS fitted, CAST(NULL AS DOUBLE) AS lower, CAST(NULL AS DOUBLE) AS upper
+FROM m, f
+UNION ALL
+SELECT 'forecast', CAST(n + k AS INTEGER),
+       strftime(CAST(last_month || '-01' AS DATE) + to_months(CAST(k + 1 AS INTEGER)), '%Y-%m'), NULL,
+       a + COALESCE(b, 0) * (n + k), a + COALESCE(b, 0) * (n + k) - 1.96 * sd, a + COALESCE(b, 0) * (n + k) + 1.96 * sd
+FROM f, range(0, 2) t(k)
+"""
