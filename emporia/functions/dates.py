@@ -36,3 +36,15 @@ def parse_mixed_dates(c: Column | str, formats: Sequence[str] = LEGACY_DATE_FORM
     text = strip_ws(c)
     attempts = [F.try_to_date(text, f) for f in formats]
     return F.coalesce(*attempts, text.try_cast("date"))
+
+
+def whole_days_between(start: Column | str, end: Column | str) -> Column:
+    """Whole elapsed 24-hour days from start to end, rounded down, for zone-less timestamps.
+
+    Calendar days between the two dates, less one when the end's time of day
+    is earlier than the start's; no time zone is involved.
+    """
+    s, e = _col(start), _col(end)
+    clock = "HH:mm:ss.SSSSSS"
+    earlier = (F.date_format(e, clock) < F.date_format(s, clock)).cast("int")
+    return F.datediff(F.to_date(e), F.to_date(s)) - earlier

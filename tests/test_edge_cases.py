@@ -207,3 +207,18 @@ def test_results_do_not_depend_on_partitioning(spark, sf_dir):
         assert results[0] == results[1]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_whole_days_ignore_session_time_zone(spark):
+    from emporia.functions.dates import whole_days_between
+    df = spark.createDataFrame([(dt.datetime(2024, 3, 9, 23, 0), dt.datetime(2024, 3, 11, 22, 59, 59, 999999)),
+                                (dt.datetime(2024, 3, 9, 23, 0), dt.datetime(2024, 3, 11, 23, 0)),
+                                (dt.datetime(2024, 12, 29, 22, 42, 55, 766646), dt.datetime(2024, 12, 31, 21, 55, 47))],
+                               "a timestamp_ntz, b timestamp_ntz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for tz in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            assert [r[0] for r in df.select(whole_days_between("a", "b")).collect()] == [1, 2, 1]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
