@@ -27,7 +27,7 @@ def line_amount(quantity: str = "quantity", unit_price: str = "unit_price",
 
 def line_cost(quantity: str = "quantity", cost: str = "cost") -> Column:
     """Exact decimal cost of an order line at the product's unit cost."""
-    return (F.col(quantity).cast("decimal(10,0)") * F.col(cost).cast("decimal(18,6)")).cast(AMOUNT_TYPE)
+    return (F.col(quantity).cast("decimal(20,0)") * F.col(cost).cast("decimal(18,6)")).cast("decimal(38,8)")
 
 
 def money(column: Column | str, places: int | None = 2) -> Column:

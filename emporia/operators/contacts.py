@@ -1,13 +1,13 @@
 """Cleaning of the old CRM export: junk rows, contact tidying, dates and duplicate people.
 
-The export has no key. Deduplication windows are partitioned by email or by
-normalized (name, city); rows with a NULL key part bypass the window so that
-they neither collapse into one group nor pile up in one task.
+The export has no key. Deduplication keeps the latest row per email or per
+normalized (name, city) with map-side combined aggregates; rows with a NULL
+key part bypass the grouping so that they do not collapse into one group.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporia.functions.dates import LEGACY_DATE_FORMATS, parse_mixed_dates
@@ -51,9 +51,18 @@ def standardize_dates(df: DataFrame, column: str = "signup_date_raw", out: str =
 
 
 def _latest_per_key(df: DataFrame, keys: list) -> DataFrame:
-    """Rows with a non-NULL key: the one with the latest signup_date (NULL latest) per key."""
-    w = Window.partitionBy(*keys).orderBy(F.desc_nulls_first("signup_date"), *[F.col(c) for c in CLEAN_COLUMNS])
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    """Rows with a non-NULL key: the one with the latest signup_date (NULL latest) per key.
+
+    A hash aggregate keeps the maximum of (date is NULL, date, other columns)
+    per key. It is combined map-side, so even a key shared by a large share of
+    the rows never gathers them in one task; ties on the date go to the
+    greatest remaining columns, which makes the choice repeatable.
+    """
+    others = [c for c in df.columns if c not in keys]
+    best = F.max(F.struct(F.col("signup_date").isNull().alias("_undated"), F.col("signup_date").alias("_date"),
+                          *[F.col(c) for c in others])).alias("_best")
+    return df.groupBy(*keys).agg(best).select(
+        *[F.col(c) if c in keys else F.col(f"_best.{c}").alias(c) for c in df.columns])
 
 
 def dedupe_by_email(legacy: DataFrame) -> DataFrame:

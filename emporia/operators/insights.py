@@ -35,9 +35,16 @@ def order_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def category_margin(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Net revenue, net cost and (revenue - cost) / revenue per category; returns reverse both."""
-    joined = lines.join(products.select("product_id", "category", "cost"), "product_id")
-    agg = joined.groupBy("category").agg(F.sum(line_amount()).alias("rev"), F.sum(line_cost()).alias("cost"))
+    """Net revenue, net cost and (revenue - cost) / revenue per category; returns reverse both.
+
+    Amounts and units are summed per product before the join (cost is units
+    times the product's unit cost), so a hot product is combined map-side.
+    """
+    per_product = lines.groupBy("product_id").agg(
+        F.sum(line_amount()).alias("rev"), F.sum("quantity").cast("decimal(28,0)").alias("units"))
+    joined = per_product.join(products.select("product_id", "category", "cost"), "product_id")
+    agg = joined.groupBy("category").agg(
+        F.sum("rev").alias("rev"), F.sum(line_cost("units", "cost")).alias("cost"))
     return agg.select(
         "category", money("rev", None).alias("net_revenue"), money("cost", None).alias("net_cost"),
         ratio(F.col("rev") - F.col("cost"), F.col("rev")).alias("effective_margin_pct"),
