@@ -68,6 +68,16 @@ def clean_stage(spark: SparkSession, tables: ShopTables, out_dir: str) -> DataFr
     return read_stage(spark, out_dir, "order_lines", ORDER_LINES)
 
 
+# The clean order lines in DuckDB: repeats removed (earliest load kept), returns flagged.
+CLEAN_STAGE_SQL = """
+SELECT order_id, product_id, quantity, unit_price, discount, MIN(loaded_at) AS loaded_at,
+       COALESCE(quantity < 0, false) AS is_return,
+       CAST(CAST(CAST(quantity AS DECIMAL(10,0)) * CAST(unit_price AS DECIMAL(18,6))
+         * CAST(1 - discount AS DECIMAL(9,6)) AS DECIMAL(28,8)) AS DOUBLE) AS line_amount
+FROM order_items GROUP BY order_id, product_id, quantity, unit_price, discount
+"""
+
+
 def sales_from_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Sales facts from clean order lines: quantity > 0, joined to their order."""
     return lines.where(F.col("quantity") > 0).join(
