@@ -3,8 +3,8 @@
 A source is a folder holding one table per name (`<name>.parquet` or a
 folder `<name>`), or, with `format="table"`, a catalog database. Each table
 is checked against its declared schema: a missing declared column fails the
-load, a column of another type is cast with ANSI semantics so a value that
-cannot take the declared type fails the job instead of turning into NULL.
+load, and a column of another type is cast so that a value that cannot take
+the declared type fails the job instead of turning into NULL.
 Extra columns pass through unchanged.
 """
 
@@ -35,8 +35,9 @@ def table_path(source: str, name: str, ext: str = "parquet") -> str:
 def conform(df: DataFrame, schema: T.StructType, name: str = "table") -> DataFrame:
     """Check df against a declared schema and cast mismatched columns.
 
-    Raises SchemaError for a missing column. Casts are ANSI casts, so text
-    that is not a valid value raises at run time rather than becoming NULL.
+    Raises SchemaError for a missing column. A value that cannot take its
+    declared type raises when the rows are read, whatever the session's ANSI
+    setting, rather than becoming NULL.
     """
     present = {f.name: f.dataType for f in df.schema.fields}
     missing = [f.name for f in schema.fields if f.name not in present]
@@ -49,7 +50,11 @@ def conform(df: DataFrame, schema: T.StructType, name: str = "table") -> DataFra
         if want is None or f.dataType == want:
             exprs.append(F.col(f.name))
         else:
-            exprs.append(F.col(f.name).cast(want).alias(f.name))
+            c = F.col(f"`{f.name}`")
+            bad = c.isNotNull() & c.try_cast(want).isNull()
+            message = F.concat(F.lit(f"{name}.{f.name}: value cannot be read as {want.simpleString()}: "),
+                               c.cast("string"))
+            exprs.append(F.when(bad, F.raise_error(message)).otherwise(c.try_cast(want)).alias(f.name))
     return df.select(*exprs)
 
 

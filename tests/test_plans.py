@@ -32,5 +32,7 @@ def test_scan_reads_only_needed_columns(spark, sf_dir):
 
 
 def test_payment_mix_pre_aggregates_before_join(spark, sf_dir):
-    plan = _plan(jobs.payment_mix_by_country(spark, sf_dir))
-    assert plan.index("partial_count") > plan.index("Join") or "partial_count" in plan
+    lines = _plan(jobs.payment_mix_by_country(spark, sf_dir)).splitlines()
+    join = next(i for i, line in enumerate(lines) if "Join" in line)
+    below = lines[join + 1:]
+    assert any("partial_count(1)" in line and "payment_method" in line for line in below)

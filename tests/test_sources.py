@@ -4,6 +4,7 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from emporia import schemas
 from emporia.sources import files, stages, tables
@@ -85,3 +86,16 @@ def test_load_counts_every_row(spark, sf_dir, duck_for):
     con = duck_for(sf_dir)
     for name in schemas.OPERATIONAL:
         assert got[name] == con.execute(f"SELECT COUNT(*) FROM {name}").fetchone()[0]
+
+
+def test_bad_value_fails_even_without_ansi(spark):
+    df = spark.createDataFrame([("1",), ("old",), (None,)], "age string")
+    schema = T.StructType([f for f in schemas.CUSTOMERS.fields if f.name == "age"])
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        with pytest.raises(Exception, match="cannot be read as int"):
+            tables.conform(df, schema, "customers").collect()
+        assert tables.conform(df.where("age <> 'old' OR age IS NULL"), schema).collect() == [(1,), (None,)]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
