@@ -170,7 +170,7 @@ def sales_lines(items: DataFrame, orders: DataFrame, gross: bool = True) -> Data
         money(line_amount(), None).alias("line_amount"))
 
 
-# Sales lines in DuckDB, for the reference statements of later operators.
+# Sales lines in DuckDB, for the statements of later operators.
 SALES_LINES_SQL = f"""
 SELECT i.order_id, i.product_id, o.customer_id, o.order_date, i.quantity, i.unit_price, i.discount,
        CAST({amount_sql('i')} AS DOUBLE) AS line_amount

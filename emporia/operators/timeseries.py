@@ -199,7 +199,7 @@ def revenue_seasonality(sales: DataFrame) -> DataFrame:
     return per_month.select("month", "mean_revenue", "months_counted", peak.alias("is_peak")).orderBy("month")
 
 
-# Sales lines with the exact amount, shared by the reference statements below.
+# Sales lines with the exact amount, shared by the DuckDB statements below.
 _SALES = f"""
 SELECT o.customer_id, o.order_date, i.order_id, i.product_id, i.quantity, {amount_sql('i')} AS amount
 FROM (SELECT DISTINCT order_id, product_id, quantity, unit_price, discount FROM order_items) i

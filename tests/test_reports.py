@@ -20,7 +20,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("which", ["sf", "odd"])
-def test_report_matches_reference_sql(spark, sf_dir, odd_dir, duck_for, name, sql, which):
+def test_report_matches_duckdb_sql(spark, sf_dir, odd_dir, duck_for, name, sql, which):
     folder = sf_dir if which == "sf" else odd_dir
     df = getattr(jobs, name)(spark, folder)
     assert_matches_sql(df, duck_for(folder), sql)
