@@ -1,4 +1,4 @@
-"""Queries without a reference statement, checked against plain Python or pandas versions."""
+"""Queries without a DuckDB statement, checked against plain Python or pandas versions."""
 
 import datetime as dt
 from collections import defaultdict

@@ -1,4 +1,4 @@
-"""Checks against brute-force Python versions and laws, where no reference statement exists."""
+"""Checks against brute-force Python versions and laws, where no DuckDB statement exists."""
 
 import math
 
