@@ -13,19 +13,21 @@ from emporia.operators.reports import amount_sql, category_return_rate
 from emporia.schemas import LINE_KEY
 
 
-def dedupe_order_items(items: DataFrame) -> DataFrame:
-    """Keep one row per repeated delivery of an order line: the earliest loaded.
+def dedupe_order_items(items: DataFrame, order_by: str | None = "loaded_at") -> DataFrame:
+    """Keep one row per repeated delivery of an order line: the first by `order_by`.
 
     Repeats agree on order_id, product_id, quantity, unit_price and discount,
-    NULL equal to NULL. This is a hash aggregate, combined map-side, rather
-    than a window: the earliest row is the minimum of (loaded_at, other
-    columns), so groups never need sorting and a hot product does not matter
-    because order_id is part of the key.
+    NULL equal to NULL. By default the earliest loaded row survives. This is a
+    hash aggregate, combined map-side, rather than a window: the first row is
+    the minimum of (order_by, other columns), so groups never need sorting and
+    a hot product does not matter because order_id is part of the key. With
+    order_by=None any one row of each group survives.
     """
     others = [c for c in items.columns if c not in LINE_KEY]
-    if not others:
+    if order_by is None or not others:
         return items.dropDuplicates(LINE_KEY)
-    first = F.min(F.struct(*[F.col(c) for c in others])).alias("_first")
+    ordered = [order_by] + [c for c in others if c != order_by]
+    first = F.min(F.struct(*[F.col(c) for c in ordered])).alias("_first")
     return items.groupBy(*LINE_KEY).agg(first).select(
         *[F.col(c) if c in LINE_KEY else F.col(f"_first.{c}").alias(c) for c in items.columns])
 

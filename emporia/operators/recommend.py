@@ -152,13 +152,18 @@ FROM d JOIN n na ON d.product_a = na.product_id JOIN n nb ON d.product_b = nb.pr
 """
 
 
-def recommend_products(matrix: DataFrame, similarity: DataFrame, n: int = 3) -> DataFrame:
+def recommend_products(matrix: DataFrame, similarity: DataFrame, n: int = 3,
+                       customers: DataFrame | None = None) -> DataFrame:
     """Up to n unowned popular products per customer, by summed similarity x owned quantity.
 
     The k x k similarity matrix (bounded by k^2 values) is shipped to every
     task; each task scores its customers as X @ S, masks owned products, keeps
     positive scores rounded to 9 places and ranks them, ties by product id.
+    Every customer in the matrix is scored unless `customers` (a frame with a
+    customer_id column) restricts the run to those customers.
     """
+    scored = matrix if customers is None else matrix.join(
+        customers.select("customer_id").distinct(), "customer_id", "left_semi")
     products = _matrix_products(matrix)
     index = {p: i for i, p in enumerate(products)}
     ids = np.array(products, dtype=np.int64)
@@ -192,7 +197,7 @@ def recommend_products(matrix: DataFrame, similarity: DataFrame, n: int = 3) ->
 
     schema = T.StructType([T.StructField("customer_id", T.LongType()), T.StructField("rank", T.IntegerType()),
                            T.StructField("product_id", T.LongType()), T.StructField("score", T.DoubleType())])
-    return _by_customer(matrix).mapInPandas(score, schema)
+    return _by_customer(scored).mapInPandas(score, schema)
 
 
 RECOMMEND_PRODUCTS_SQL = f"""

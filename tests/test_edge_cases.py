@@ -222,3 +222,14 @@ def test_whole_days_ignore_session_time_zone(spark):
             assert [r[0] for r in df.select(whole_days_between("a", "b")).collect()] == [1, 2, 1]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_dedupe_order_by_and_customer_subset(spark):
+    items = spark.createDataFrame([(1, 7, 2, 5.0, None, T0 + dt.timedelta(days=3)), (1, 7, 2, 5.0, None, T0)], ITEMS)
+    assert [r.loaded_at for r in cleaning.dedupe_order_items(items).collect()] == [T0]
+    assert cleaning.dedupe_order_items(items, order_by=None).count() == 1
+    matrix = spark.createDataFrame([(1, 10, 1), (1, 11, 2), (2, 10, 3), (3, 10, 1)],
+                                   "customer_id bigint, product_id bigint, quantity bigint")
+    only = spark.createDataFrame([(3,)], "customer_id bigint")
+    recs = recommend.recommend_products(matrix, recommend.product_similarity(matrix), customers=only).collect()
+    assert [(r.customer_id, r.product_id) for r in recs] == [(3, 11)]
