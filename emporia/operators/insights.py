@@ -189,7 +189,7 @@ def category_scorecard(revenue: DataFrame, return_rate: DataFrame, margin: DataF
 def product_scorecard(products: DataFrame, items: DataFrame, reviews: DataFrame, outliers: DataFrame,
                       catalog: DataFrame, risk: DataFrame, reorder: DataFrame) -> DataFrame:
     """One row per product: revenue rank, valid rating, price flag, supplier listing and stock risk."""
-    ranks = product_revenue_ranks(items, products).select(
+    ranks = product_revenue_ranks(items, products, whole_categories=True).select(
         "product_id", money("revenue").alias("revenue"), F.col("revenue_rank").cast("int").alias("revenue_rank"))
     rated = reviews.where(F.col("rating").between(1, 5)).groupBy("product_id").agg(
         F.count(F.lit(1)).alias("review_count"), F.round(F.avg("rating"), 2).alias("avg_rating"))

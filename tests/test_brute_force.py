@@ -108,7 +108,11 @@ def test_product_scorecard_joins_its_parts(spark, sf_dir):
     assert len(card) == products
     flags = {r.product_id: r.price_outlier for r in jobs.flag_price_outliers(spark, sf_dir).collect()}
     reorder = {r.product_id: r.recommended_reorder_point for r in jobs.reorder_points(spark, sf_dir).collect()}
+    t = TableSource(spark, sf_dir)
+    from emporia.operators.reports import product_revenue_ranks
+    ranks = {r.product_id: r.revenue_rank for r in product_revenue_ranks(t.order_items, t.products).collect()}
     for pid, r in card.items():
+        assert r.revenue_rank == ranks.get(pid)
         assert r.price_outlier == flags[pid]
         assert r.recommended_reorder_point == reorder.get(pid)
         assert (r.p_stockout is None) == (pid not in reorder)
