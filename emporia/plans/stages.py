@@ -5,7 +5,9 @@ model:  clean tables -> segments, recommendations, revenue trend, stockout risk
 report: clean and model tables -> insight tables and headline findings
 
 Every stage reads its inputs from tables and writes its outputs as named
-stage tables, overwriting earlier output of the same name. Writing and
+stage tables, overwriting earlier output of the same name. Tables that do
+not depend on each other are written by a few concurrent Spark jobs, so small
+tables do not wait behind large ones and the cluster stays busy. Writing and
 reading back cuts the lineage between stages, so a lost executor only
 recomputes work of the stage it belongs to, and a later stage can be rerun on
 its own from the saved tables with identical results.
@@ -13,6 +15,9 @@ its own from the saved tables with identical results.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,10 +28,25 @@ from emporia.operators import (audit, catalog, cleaning, contacts, insights, inv
 from emporia.sources.stages import read_stage, write_stage
 from emporia.sources.tables import ShopTables
 
+# Independent tables of a stage are written by this many concurrent Spark jobs.
+PARALLEL_WRITES = 4
+
 ORDER_LINES = T.StructType(schemas.ORDER_ITEMS.fields + [
     T.StructField("is_return", T.BooleanType()), T.StructField("line_amount", T.DoubleType())])
 
 
+def _run_all(tasks: list[Callable[[], object]]) -> list:
+    """Run independent write steps as concurrent Spark jobs; the first failure is raised."""
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        return [f.result() for f in [pool.submit(t) for t in tasks]]
+
+
+def _write_all(frames: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
+    names = list(frames)
+    paths = _run_all([lambda n=n: write_stage(frames[n], out_dir, n) for n in names])
+    return dict(zip(names, paths))
+
+
 def sql_report_batch(tables: ShopTables, out_dir: str) -> dict[str, str]:
     """Write the four raw-data reports, each as its own table; returns name -> path."""
     outputs = {
@@ -35,7 +55,7 @@ def sql_report_batch(tables: ShopTables, out_dir: str) -> dict[str, str]:
         "category_return_rate": reports.category_return_rate(tables.order_items, tables.products),
         "payment_mix_by_country": reports.payment_mix_by_country(tables.shop_orders, tables.customers),
     }
-    return {name: write_stage(df, out_dir, name) for name, df in outputs.items()}
+    return _write_all(outputs, out_dir)
 
 
 def clean_stage(spark: SparkSession, tables: ShopTables, out_dir: str) -> DataFrame:
@@ -45,26 +65,26 @@ def clean_stage(spark: SparkSession, tables: ShopTables, out_dir: str) -> DataFr
     delivery kept), returns flagged, signed amounts.
     """
     sql_report_batch(tables, out_dir)
-    lines = cleaning.flag_returns(cleaning.dedupe_order_items(tables.order_items))
-    write_stage(lines, out_dir, "order_lines")
+    _write_all({"order_lines": cleaning.flag_returns(cleaning.dedupe_order_items(tables.order_items)),
+                "shop_orders": tables.shop_orders}, out_dir)
     lines = read_stage(spark, out_dir, "order_lines", ORDER_LINES)
-    write_stage(tables.shop_orders, out_dir, "shop_orders")
-    write_stage(cleaning.clean_reviews(tables.reviews), out_dir, "reviews")
-    write_stage(cleaning.flag_price_outliers(tables.products), out_dir, "products")
-    write_stage(cleaning.clean_customers(tables.customers), out_dir, "customers")
-    write_stage(tables.web_sessions, out_dir, "web_sessions")
+    orders = read_stage(spark, out_dir, "shop_orders", schemas.SHOP_ORDERS)
+    outputs = {
+        "reviews": cleaning.clean_reviews(tables.reviews),
+        "products": cleaning.flag_price_outliers(tables.products),
+        "customers": cleaning.clean_customers(tables.customers),
+        "web_sessions": tables.web_sessions,
+        "category_month_pivot": timeseries.category_month_pivot(sales_from_lines(lines, orders), tables.products),
+        "weekly_active_customers": timeseries.weekly_active_customers(orders),
+        "cleaning_audit": audit.cleaning_audit(tables),
+    }
     if tables.legacy_customers is not None:
-        write_stage(contacts.clean_legacy_customers(tables.legacy_customers), out_dir, "legacy_customers")
+        outputs["legacy_customers"] = contacts.clean_legacy_customers(tables.legacy_customers)
     if tables.supplier_catalog is not None:
-        write_stage(tables.supplier_catalog, out_dir, "supplier_catalog")
-        write_stage(catalog.enrich_products(tables.products, tables.supplier_catalog), out_dir, "enriched_products")
-        write_stage(catalog.supplier_only_skus(tables.supplier_catalog, tables.products), out_dir,
-                    "supplier_only_skus")
-    orders = read_stage(spark, out_dir, "shop_orders", schemas.SHOP_ORDERS)
-    sales = sales_from_lines(lines, orders)
-    write_stage(timeseries.category_month_pivot(sales, tables.products), out_dir, "category_month_pivot")
-    write_stage(timeseries.weekly_active_customers(orders), out_dir, "weekly_active_customers")
-    write_stage(audit.cleaning_audit(tables), out_dir, "cleaning_audit")
+        outputs["supplier_catalog"] = tables.supplier_catalog
+        outputs["enriched_products"] = catalog.enrich_products(tables.products, tables.supplier_catalog)
+        outputs["supplier_only_skus"] = catalog.supplier_only_skus(tables.supplier_catalog, tables.products)
+    _write_all(outputs, out_dir)
     return read_stage(spark, out_dir, "order_lines", ORDER_LINES)
 
 
@@ -100,28 +120,33 @@ def model_stage(spark: SparkSession, stage_dir: str, out_dir: str | None = None)
     out_dir = out_dir or stage_dir
     t = _clean_inputs(spark, stage_dir)
     sales = sales_from_lines(t["lines"], t["orders"])
-    metrics = segments.rfm_metrics(t["customers"], t["orders"], sales)
-    write_stage(segments.rfm_segments(metrics), out_dir, "customer_segments")
-
-    popular = recommend.popular_products(sales)
-    write_stage(recommend.purchase_matrix(sales, popular), out_dir, "purchase_matrix")
-    matrix = read_stage(spark, out_dir, "purchase_matrix")
-    write_stage(recommend.product_similarity(matrix), out_dir, "product_similarity")
-    similarity = read_stage(spark, out_dir, "product_similarity")
-    write_stage(recommend.recommend_products(matrix, similarity), out_dir, "recommendations")
-
-    monthly = timeseries.monthly_revenue(sales)
-    write_stage(monthly, out_dir, "monthly_revenue")
-    monthly = read_stage(spark, out_dir, "monthly_revenue")
-    write_stage(timeseries.fit_revenue_trend(monthly), out_dir, "revenue_trend")
-    write_stage(timeseries.revenue_forecast(monthly), out_dir, "revenue_forecast")
-
-    candidates = inventory.stock_candidates(inventory.demand_stats(sales), t["products"], t["catalog"])
-    write_stage(candidates, out_dir, "stock_candidates")
-    candidates = read_stage(spark, out_dir, "stock_candidates")
-    risk = inventory.stockout_risk(candidates).join(
-        inventory.reorder_points(candidates).select("product_id", "recommended_reorder_point"), "product_id")
-    write_stage(risk, out_dir, "stockout_risk")
+
+    def customer_segments() -> None:
+        metrics = segments.rfm_metrics(t["customers"], t["orders"], sales)
+        write_stage(segments.rfm_segments(metrics), out_dir, "customer_segments")
+
+    def recommendations() -> None:
+        write_stage(recommend.purchase_matrix(sales, recommend.popular_products(sales)), out_dir, "purchase_matrix")
+        matrix = read_stage(spark, out_dir, "purchase_matrix")
+        write_stage(recommend.product_similarity(matrix), out_dir, "product_similarity")
+        similarity = read_stage(spark, out_dir, "product_similarity")
+        write_stage(recommend.recommend_products(matrix, similarity), out_dir, "recommendations")
+
+    def revenue_trend() -> None:
+        write_stage(timeseries.monthly_revenue(sales), out_dir, "monthly_revenue")
+        monthly = read_stage(spark, out_dir, "monthly_revenue")
+        _write_all({"revenue_trend": timeseries.fit_revenue_trend(monthly),
+                    "revenue_forecast": timeseries.revenue_forecast(monthly)}, out_dir)
+
+    def stockout() -> None:
+        candidates = inventory.stock_candidates(inventory.demand_stats(sales), t["products"], t["catalog"])
+        write_stage(candidates, out_dir, "stock_candidates")
+        candidates = read_stage(spark, out_dir, "stock_candidates")
+        risk = inventory.stockout_risk(candidates).join(
+            inventory.reorder_points(candidates).select("product_id", "recommended_reorder_point"), "product_id")
+        write_stage(risk, out_dir, "stockout_risk")
+
+    _run_all([customer_segments, recommendations, revenue_trend, stockout])
     return read_stage(spark, out_dir, "customer_segments")
 
 
@@ -150,8 +175,7 @@ def report_stage(spark: SparkSession, stage_dir: str, model_dir: str | None = No
         "top_stockout_risks": insights.top_stockout_risks(risk, risk),
         "returns_impact": insights.returns_impact(lines),
     }
-    for name, df in tables.items():
-        write_stage(df, out_dir, name)
+    _write_all(tables, out_dir)
     saved = {name: read_stage(spark, out_dir, name) for name in tables}
     findings = insights.headline_findings(
         saved["segment_revenue"], saved["revenue_seasonality"], saved["category_margin"],
