@@ -92,22 +92,51 @@ def test_approx_weekly_within_five_percent(spark, sf_dir, duck_for):
         assert abs(r.active_customers - exact[r.order_date]) <= round(0.05 * exact[r.order_date])
 
 
-def test_approx_segments_differ_only_near_edges(spark, sf_dir):
+def _rank_ok(sorted_values, value, p, tolerance=0.01):
+    """True when some rank of `value` is within tolerance x n of the exact quantile's rank."""
+    n = len(sorted_values)
+    lo = np.searchsorted(sorted_values, value, "left")
+    hi = np.searchsorted(sorted_values, value, "right") - 1
+    target = p * (n - 1)
+    return lo - tolerance * n <= target <= hi + tolerance * n
+
+
+def test_approx_segments_differ_only_between_edges(spark, sf_dir):
+    from emporia.functions.quantiles import quantiles
+    from emporia.operators.segments import QUINTILES
+    metrics = jobs.rfm_metrics(spark, sf_dir)
+    cols = ["recency_days", "frequency", "monetary"]
+    approx_edges = quantiles(metrics, cols, QUINTILES, exact=False, relative_error=1e-3)
+    values = metrics.toPandas()
+    sorted_values = {c: np.sort(values[c].to_numpy(dtype=float)) for c in cols}
+    for c in cols:
+        assert all(_rank_ok(sorted_values[c], e, p) for e, p in zip(approx_edges[c], QUINTILES))
     exact = {r.customer_id: r for r in jobs.rfm_segments(spark, sf_dir).collect()}
-    approx = jobs.approx_rfm_segments(spark, sf_dir).collect()
-    assert len(approx) == len(exact)
-    for r in approx:
+    score_of = {"recency_days": "r_score", "frequency": "f_score", "monetary": "m_score"}
+    for r in jobs.approx_rfm_segments(spark, sf_dir).collect():
         e = exact[r.customer_id]
         assert (r.recency_days, r.frequency, r.monetary) == (e.recency_days, e.frequency, e.monetary)
-        for col in ("r_score", "f_score", "m_score"):
-            assert abs(getattr(r, col) - getattr(e, col)) <= 1
+        for c in cols:
+            diff = abs(getattr(r, score_of[c]) - getattr(e, score_of[c]))
+            if diff:
+                # The value must lie between an exact edge and an edge within 1% of its rank,
+                # so its own rank is within 1% of that edge's rank.
+                s = sorted_values[c]
+                assert diff == 1 and any(_rank_ok(s, float(getattr(r, c)), p) for p in QUINTILES)
 
 
-def test_approx_price_outliers_match_exact_away_from_fences(spark, sf_dir):
+def test_approx_price_outliers_only_differ_between_fences(spark, sf_dir):
+    from emporia.operators.cleaning import price_fences
     exact = {r.product_id: r.price_outlier for r in jobs.flag_price_outliers(spark, sf_dir).collect()}
-    for r in jobs.approx_price_outliers(spark, sf_dir).collect():
-        assert r.q1 is not None and r.q3 is not None
+    _, _, low, high = price_fences(TableSource(spark, sf_dir).products)
+    rows = jobs.approx_price_outliers(spark, sf_dir).collect()
+    prices = np.sort(np.array([r.unit_price for r in rows if r.unit_price is not None]))
+    q1, q3 = rows[0].q1, rows[0].q3
+    assert _rank_ok(prices, q1, 0.25) and _rank_ok(prices, q3, 0.75)
+    a_low, a_high = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+    for r in rows:
         if r.unit_price is None:
             assert r.price_outlier
-    got = {r.product_id: r.price_outlier for r in jobs.approx_price_outliers(spark, sf_dir).collect()}
-    assert sum(got[k] != v for k, v in exact.items()) <= max(1, len(exact) // 100)
+        elif r.price_outlier != exact[r.product_id]:
+            p = r.unit_price
+            assert min(low, a_low) <= p <= max(low, a_low) or min(high, a_high) <= p <= max(high, a_high)
