@@ -99,3 +99,19 @@ def test_bad_value_fails_even_without_ansi(spark):
         assert tables.conform(df.where("age <> 'old' OR age IS NULL"), schema).collect() == [(1,), (None,)]
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_runner_saves_a_job_result(spark):
+    from emporia.plans import run
+    small = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    out = os.path.join(_tmp(), "result")
+    run.main(["top_rated_products", small, out, "--format", "csv"])
+    back = stages.read_stage(spark, os.path.dirname(out), "result",
+                             T.StructType([T.StructField("product_id", T.LongType()),
+                                           T.StructField("name", T.StringType()),
+                                           T.StructField("category", T.StringType()),
+                                           T.StructField("review_count", T.LongType()),
+                                           T.StructField("avg_rating", T.DoubleType())]), format="csv")
+    from emporia.plans import jobs
+    assert sorted(rows_of(back)) == sorted(rows_of(jobs.top_rated_products(spark, small)))
+    assert "category_revenue" in run.JOBS and "top_customers" in run.JOBS
