@@ -162,11 +162,15 @@ def sales_lines(items: DataFrame, orders: DataFrame, gross: bool = True) -> Data
     """The shared fact table: deduplicated lines joined to their order's customer and time.
 
     With gross=True only lines with quantity > 0 are kept. Lines of unknown
-    orders are dropped. line_amount is the exact amount as a double.
+    orders are dropped. line_amount is the exact amount as a double. The
+    lines are hash-partitioned by order_id once; the deduplication and the
+    join to orders both reuse that partitioning, so the largest table is
+    shuffled a single time.
     """
-    lines = dedupe_order_items(items.select(*LINE_KEY, "loaded_at"))
+    lines = items.select(*LINE_KEY, "loaded_at")
     if gross:
         lines = lines.where(F.col("quantity") > 0)
+    lines = dedupe_order_items(lines.repartition("order_id"))
     return lines.join(orders.select("order_id", "customer_id", "order_date"), "order_id").select(
         "order_id", "product_id", "customer_id", "order_date", "quantity", "unit_price", "discount",
         money(line_amount(), None).alias("line_amount"))

@@ -29,8 +29,8 @@ def segment_revenue(rfm: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def order_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """Deduplicated lines of known orders, returns included."""
-    return dedupe_order_items(items.select(*LINE_KEY, "loaded_at")).join(
+    """Deduplicated lines of known orders, returns included; one shuffle of the lines, by order_id."""
+    return dedupe_order_items(items.select(*LINE_KEY, "loaded_at").repartition("order_id")).join(
         orders.select("order_id", "customer_id", "order_date"), "order_id")
 
 

@@ -36,3 +36,15 @@ def test_payment_mix_pre_aggregates_before_join(spark, sf_dir):
     join = next(i for i, line in enumerate(lines) if "Join" in line)
     below = lines[join + 1:]
     assert any("partial_count(1)" in line and "payment_method" in line for line in below)
+
+
+def test_sales_lines_shuffle_order_lines_once(spark, sf_dir):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        plan = _plan(jobs.sales_lines(spark, sf_dir))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 2
+    assert not any("product_id" in line for line in exchanges)
