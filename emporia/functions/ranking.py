@@ -25,11 +25,14 @@ def rank_within(df: DataFrame, group: str, value: str, out: str = "rank", partit
     ordered = df.repartitionByRange(n, F.col(group), F.desc(value)).withColumn("_part", F.spark_partition_id())
     counts = ordered.groupBy("_part", group).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", group, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    offsets = counts.select(F.col("_part").alias("_o_part"), F.col(group).alias("_o_group"),
+                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     local = Window.partitionBy("_part", group).orderBy(F.desc(value))
+    ranked = ordered.withColumn("_local", F.rank().over(local))
+    # A NULL group is a group of its own, so it is matched NULL-safely.
+    on = (ranked["_part"] == offsets["_o_part"]) & ranked[group].eqNullSafe(offsets["_o_group"])
     return (
-        ordered.withColumn("_local", F.rank().over(local))
-        .join(offsets, ["_part", group])
+        ranked.join(offsets, on)
         .withColumn(out, (F.col("_offset") + F.col("_local")).cast("int"))
-        .drop("_part", "_offset", "_local")
+        .drop("_part", "_o_part", "_o_group", "_offset", "_local")
     )

@@ -7,10 +7,10 @@ from emporia.functions.ranking import rank_within
 
 def test_rank_within_matches_window_rank(spark):
     rng = np.random.default_rng(11)
-    # One hot group with most rows, many ties, and some NULL values.
-    groups = np.where(rng.random(3000) < 0.7, "hot", rng.choice(["a", "b", "c", "d"], 3000))
+    # One hot group with most rows, many ties, a NULL group and some NULL values.
+    groups = np.where(rng.random(3000) < 0.7, "hot", rng.choice(["a", "b", "c", "d", ""], 3000))
     values = rng.integers(0, 40, 3000).astype(float)
-    rows = [(i, str(g), None if i % 97 == 0 else float(v)) for i, (g, v) in enumerate(zip(groups, values))]
+    rows = [(i, str(g) or None, None if i % 97 == 0 else float(v)) for i, (g, v) in enumerate(zip(groups, values))]
     df = spark.createDataFrame(rows, "id long, g string, v double")
     got = {r.id: r.rank for r in rank_within(df, "g", "v", partitions=13).collect()}
     w = Window.partitionBy("g").orderBy(F.desc("v"))
