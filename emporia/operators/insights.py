@@ -256,3 +256,28 @@ SELECT COALESCE(rv.category, rr.category, mg.category) AS category, rv.total_rev
 FROM rv FULL OUTER JOIN rr ON rv.category = rr.category
 FULL OUTER JOIN mg ON COALESCE(rv.category, rr.category) = mg.category
 """
+
+
+def segment_distribution_by_country(rfm: DataFrame, customers: DataFrame) -> DataFrame:
+    """Customers per country and segment, with the segment's share of the country's customers.
+
+    For regional marketing plans. Customers without a country form their own
+    group (NULL country). Segments are counted per country first, so the
+    share window runs over one row per (country, segment).
+    """
+    counts = rfm.select("customer_id", "segment").join(
+        customers.select("customer_id", "country"), "customer_id", "left").groupBy("country", "segment").agg(
+        F.count(F.lit(1)).alias("customers"))
+    share = ratio(F.col("customers"), F.sum("customers").over(Window.partitionBy("country")), 4)
+    return counts.select("country", "segment", "customers", share.alias("share_of_country")).orderBy(
+        F.asc_nulls_last("country"), F.desc("customers"), "segment")
+
+
+SEGMENT_DISTRIBUTION_BY_COUNTRY_SQL = f"""
+WITH r AS ({RFM_SEGMENTS_SQL}),
+g AS (SELECT c.country, r.segment, COUNT(*) AS customers
+      FROM r LEFT JOIN customers c ON r.customer_id = c.customer_id GROUP BY c.country, r.segment)
+SELECT country, segment, customers,
+       ROUND(CAST(customers AS DOUBLE) / SUM(customers) OVER (PARTITION BY country), 4) AS share_of_country
+FROM g
+"""

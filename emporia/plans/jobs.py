@@ -410,3 +410,8 @@ def report_stage(spark: SparkSession, source: str) -> DataFrame:
 
 def full_run(spark: SparkSession, source: str) -> DataFrame:
     return stages.full_run(spark, tables.load_tables(spark, source), workspace.fresh_dir(spark, "stages"))
+
+
+def segment_distribution_by_country(spark: SparkSession, source: str) -> DataFrame:
+    t = TableSource(spark, source)
+    return insights.segment_distribution_by_country(segments.rfm_segments(_metrics(t)), t.customers)
