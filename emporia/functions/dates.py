@@ -48,3 +48,13 @@ def whole_days_between(start: Column | str, end: Column | str) -> Column:
     clock = "HH:mm:ss.SSSSSS"
     earlier = (F.date_format(e, clock) < F.date_format(s, clock)).cast("int")
     return F.datediff(F.to_date(e), F.to_date(s)) - earlier
+
+
+def elapsed_seconds(start: Column | str, end: Column | str) -> Column:
+    """Whole seconds from start to end for zone-less timestamps (fractions of a second dropped)."""
+    s, e = _col(start), _col(end)
+
+    def of_day(c: Column) -> Column:
+        return F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
+
+    return F.datediff(F.to_date(e), F.to_date(s)).cast("long") * 86400 + (of_day(e) - of_day(s))

@@ -36,3 +36,30 @@ def rank_within(df: DataFrame, group: str, value: str, out: str = "rank", partit
         .withColumn(out, (F.col("_offset") + F.col("_local")).cast("int"))
         .drop("_part", "_o_part", "_o_group", "_offset", "_local")
     )
+
+
+def previous_within(df: DataFrame, group: str, order: str, out: str = "previous",
+                    partitions: int | None = None) -> DataFrame:
+    """Add `out`: the `order` value of the preceding row of the same group, NULL for the first.
+
+    Rows are range-partitioned on (group, order), so a group with a large share
+    of the rows spans several partitions. Within a partition the preceding row
+    comes from a window; the first row of a group in a partition takes the
+    group's last value in the nearest earlier partition that holds the group.
+    Rows with equal (group, order) get each other as previous in any order,
+    which gives them a gap of zero.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = df.repartitionByRange(n, F.col(group), F.col(order)).withColumn("_part", F.spark_partition_id())
+    ends = ordered.groupBy("_part", group).agg(F.max(order).alias("_last"))
+    carried = ends.select(
+        F.col("_part").alias("_e_part"), F.col(group).alias("_e_group"),
+        F.lag("_last").over(Window.partitionBy(group).orderBy("_part")).alias("_carried"))
+    local = Window.partitionBy("_part", group).orderBy(order)
+    with_local = ordered.withColumn("_local", F.lag(order).over(local))
+    on = (with_local["_part"] == carried["_e_part"]) & with_local[group].eqNullSafe(carried["_e_group"])
+    return (
+        with_local.join(carried, on)
+        .withColumn(out, F.coalesce(F.col("_local"), F.col("_carried")))
+        .drop("_part", "_e_part", "_e_group", "_local", "_carried")
+    )

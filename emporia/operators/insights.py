@@ -7,7 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from emporia.functions.dates import elapsed_seconds
 from emporia.functions.money import line_amount, line_cost, money, ratio
+from emporia.functions.ranking import previous_within
 from emporia.operators.cleaning import dedupe_order_items
 from emporia.operators.reports import (CATEGORY_RETURN_RATE_SQL, CATEGORY_REVENUE_SQL, amount_sql,
                                        product_revenue_ranks)
@@ -281,3 +283,28 @@ SELECT country, segment, customers,
        ROUND(CAST(customers AS DOUBLE) / SUM(customers) OVER (PARTITION BY country), 4) AS share_of_country
 FROM g
 """
+
+
+def repeat_purchase_interval(rfm: DataFrame, orders: DataFrame, relative_error: float = 1e-4) -> DataFrame:
+    """Days between a customer's consecutive orders, per customer segment.
+
+    Each order is paired with the same customer's previous order without
+    sorting any customer's orders in one task (emporia.functions.ranking), so
+    a guest account holding a large share of orders is spread over many
+    tasks. Per segment: customers with at least one repeat order, the number
+    of gaps, their mean, and their median from a mergeable quantile sketch
+    whose rank error is at most relative_error times the number of gaps.
+    Orders of customers outside the segment table are left out.
+    """
+    timed = orders.select("customer_id", "order_date").where(F.col("customer_id").isNotNull())
+    paired = previous_within(timed, "customer_id", "order_date", "previous_order").where(
+        F.col("previous_order").isNotNull())
+    gaps = paired.select("customer_id", (elapsed_seconds("previous_order", "order_date") / 86400.0).alias("gap"))
+    accuracy = max(1, int(round(1 / relative_error)))
+    return (
+        gaps.join(rfm.select("customer_id", "segment"), "customer_id")
+        .groupBy("segment")
+        .agg(F.count_distinct("customer_id").alias("repeat_customers"), F.count(F.lit(1)).alias("gaps"),
+             F.avg("gap").alias("mean_gap_days"), F.percentile_approx("gap", 0.5, accuracy).alias("median_gap_days"))
+        .orderBy("segment")
+    )

@@ -415,3 +415,8 @@ def full_run(spark: SparkSession, source: str) -> DataFrame:
 def segment_distribution_by_country(spark: SparkSession, source: str) -> DataFrame:
     t = TableSource(spark, source)
     return insights.segment_distribution_by_country(segments.rfm_segments(_metrics(t)), t.customers)
+
+
+def repeat_purchase_interval(spark: SparkSession, source: str) -> DataFrame:
+    t = TableSource(spark, source)
+    return insights.repeat_purchase_interval(segments.rfm_segments(_metrics(t)), t.shop_orders)

@@ -126,3 +126,19 @@ def test_headline_findings_cover_every_question(spark, sf_dir, odd_dir, which):
     for r in rows:
         counts[r.question] += 1
     assert max(counts.values()) == 1
+
+
+def test_repeat_purchase_interval_matches_pandas(spark, sf_dir):
+    rfm = jobs.rfm_segments(spark, sf_dir).select("customer_id", "segment").toPandas()
+    orders = TableSource(spark, sf_dir).shop_orders.select("customer_id", "order_date").toPandas()
+    orders = orders.sort_values(["customer_id", "order_date"])
+    orders["gap"] = orders.groupby("customer_id")["order_date"].diff().dt.total_seconds().floordiv(1) / 86400.0
+    gaps = orders.dropna(subset=["gap"]).merge(rfm, on="customer_id")
+    got = {r.segment: r for r in jobs.repeat_purchase_interval(spark, sf_dir).collect()}
+    for seg, g in gaps.groupby("segment"):
+        r = got[seg]
+        assert r.gaps == len(g) and r.repeat_customers == g["customer_id"].nunique()
+        assert abs(r.mean_gap_days - g["gap"].mean()) <= 1 / 86400  # fractions of a second are dropped
+        s = np.sort(g["gap"].to_numpy())
+        lo, hi = np.searchsorted(s, r.median_gap_days, "left"), np.searchsorted(s, r.median_gap_days, "right")
+        assert lo - 1 <= 0.5 * (len(s) - 1) <= hi + 1

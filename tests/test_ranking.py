@@ -16,3 +16,15 @@ def test_rank_within_matches_window_rank(spark):
     w = Window.partitionBy("g").orderBy(F.desc("v"))
     expected = {r.id: r.rank for r in df.withColumn("rank", F.rank().over(w)).collect()}
     assert got == expected
+
+
+def test_previous_within_matches_window_lag(spark):
+    from emporia.functions.ranking import previous_within
+    rng = np.random.default_rng(5)
+    groups = np.where(rng.random(2500) < 0.6, 1, rng.integers(2, 40, 2500))
+    times = rng.permutation(2500)
+    df = spark.createDataFrame([(int(g), int(t)) for g, t in zip(groups, times)], "g long, t long")
+    got = {(r.g, r.t): r.previous for r in previous_within(df, "g", "t", partitions=11).collect()}
+    w = Window.partitionBy("g").orderBy("t")
+    expected = {(r.g, r.t): r.previous for r in df.withColumn("previous", F.lag("t").over(w)).collect()}
+    assert got == expected
