@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporia.llm import decontamination, language_id, mixing, ngram_join, secret_scan, url_filter
+from emporia.llm import (decontamination, embedding_links, language_id, main_text, mixing, ngram_join, secret_scan,
+                         url_filter)
 from emporia.llm.storage import read_table
 
 
@@ -50,3 +51,13 @@ def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """The secrets in all documents, after a forest has removed the false positives."""
     forest = secret_scan.fit_secret_forest(secret_scan.example_findings(spark))
     return secret_scan.find_secrets(read_table(spark, folder, "documents"), forest)
+
+
+def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.main_text(read_table(spark, folder, "pages"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings grouped by links of cosine 0.95 or more."""
+    return embedding_links.near_duplicate_vectors(read_table(spark, folder, "embeddings"))
