@@ -23,14 +23,14 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporia.llm.components import connected_components
 from emporia.llm.shingles import WordHashes, mix, shingle_set
 from emporia.llm.storage import saved
 
-BAND_GROWTH = 1.5
+BAND_GROWTH = 1.25
 SKETCH_WORDS = 16
 SKETCH = [f"sketch_{k}" for k in range(SKETCH_WORDS)]
 CACHED_SETS = 256
@@ -43,10 +43,23 @@ def band_bounds(percent: int, largest: int) -> list[int]:
     """
     bounds = [-(-percent // (100 - percent))]
     while bounds[-1] <= largest:
-        bounds.append(int(np.ceil(bounds[-1] * BAND_GROWTH)))
+        bounds.append(int(np.ceil(bounds[-1] * max(BAND_GROWTH, 100 / percent))))
     return bounds
 
 
+def flexible_segments(size: int, segments: int) -> int:
+    """In how many segments to index subsets with one deletion too.
+
+    Each such segment pays for one empty subset that a set leaves out. They cost
+    an entry per shingle, so there are just enough for nearly all sets of `size`:
+    the expected number of empty subsets, three standard deviations, and what
+    flexible segments with less than two shingles lose again.
+    """
+    mean = size / segments
+    empty = segments * np.exp(-mean)
+    return min(segments, int(np.ceil((1 + empty + 3 * np.sqrt(empty)) / (1 - (1 + mean) * np.exp(-mean)))))
+
+
 def index_entries(shingles: np.ndarray, percent: int) -> np.ndarray:
     """The index entries of one set.
 
@@ -62,7 +75,7 @@ def index_entries(shingles: np.ndarray, percent: int) -> np.ndarray:
             continue
         differences = (100 - percent) * (end - 1) // percent
         segments = differences + 1
-        flexible = min(segments, 2 + segments // 40)
+        flexible = flexible_segments(first, segments)
         segment = ((shingles >> np.uint64(20)) % np.uint64(segments)).astype(np.int64)
         sums = np.zeros(segments, np.uint64)
         np.add.at(sums, segment, shingles)
@@ -153,7 +166,7 @@ def _can_be_similar(percent: int) -> Column:
     return (100 * small >= percent * large) & (bits * (100 + percent) <= (100 - percent) * (small + large))
 
 
-def _remaining_pairs(members: DataFrame, components: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
+def _remaining_pairs(members: DataFrame, components: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """Pairs of one index entry that lie in different components and were not yet compared."""
     rest = saved(members.where("id <> head").join(components, F.col("id") == F.col("node"), "left")
                  .select("entry", "id", F.coalesce("component", "id").alias("component")), "rest")
@@ -162,7 +175,7 @@ def _remaining_pairs(members: DataFrame, components: DataFrame, profiles: DataFr
     open_rows = rest.join(split, "entry")
     main = (open_rows.groupBy("entry", "component").count()
             .groupBy("entry").agg(F.max_by("component", F.struct("count", "component")).alias("main")))
-    rows = saved(open_rows.join(main, "entry").join(profiles.select("id", "size", *SKETCH), "id"), "open")
+    rows = saved(open_rows.join(main, "entry").join(sketches, "id"), "open")
     a, b = rows.where("component <> main").alias("a"), rows.alias("b")
     return (a.join(b, (F.col("a.entry") == F.col("b.entry")) & (F.col("a.component") != F.col("b.component"))
                    & ((F.col("b.component") == F.col("b.main")) | (F.col("a.id") < F.col("b.id")))
@@ -191,14 +204,20 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                    "copies")
     single = texts.where("id IS NOT NULL AND text IS NOT NULL").join(copies.select("id"), "id", "left_anti")
 
-    entries = single.mapInArrow(_entries(words, percent), "entry long, id long")
-    heads = entries.groupBy("entry").agg(F.min("id").alias("head"), F.max("id").alias("last")).where("head < last")
-    members = saved(entries.join(heads.select("entry", "head"), "entry"), "members")
-    first_pairs = members.where("id <> head").select(F.col("head").alias("first"), F.col("id").alias("second"))
-    links = _verified(first_pairs.distinct(), single, words, percent)
+    # An entry holds a document at most once, and documents have dozens of entries, so the entry of even a huge group
+    # is a small part of all rows.
+    entry = Window.partitionBy("entry")
+    members = saved(single.mapInArrow(_entries(words, percent), "entry long, id long")
+                    .select("entry", "id", F.min("id").over(entry).alias("head"), F.max("id").over(entry).alias("last"))
+                    .where("head < last").drop("last"), "members")
+    first_pairs = members.where("id <> head").select(F.col("head").alias("first"), F.col("id").alias("second")).distinct()
+    sketches = profiles.select("id", "size", *SKETCH).dropDuplicates(["id"])
+    a, b = sketches.alias("a"), sketches.alias("b")
+    first_pairs = (first_pairs.join(a, F.col("first") == F.col("a.id")).join(b, F.col("second") == F.col("b.id"))
+                   .where(_can_be_similar(percent)).select("first", "second"))
+    links = _verified(first_pairs, single, words, percent)
     components = saved(connected_components(links), "components")
-    more = _verified(_remaining_pairs(members, components, profiles.dropDuplicates(["id"]), percent), single, words,
-                     percent)
+    more = _verified(_remaining_pairs(members, components, sketches, percent), single, words, percent)
     components = connected_components(links.union(more).union(copies))
     return (profiles.select("id", "size").join(components.toDF("id", "component_id"), "id", "left")
             .select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"),
