@@ -29,13 +29,14 @@ def year_month(c: Column | str) -> Column:
 
 
 def parse_mixed_dates(c: Column | str, formats: Sequence[str] = LEGACY_DATE_FORMATS) -> Column:
-    """First format that yields a real calendar date, then a plain ISO cast, else NULL.
+    """First format that yields a real calendar date, then a plain ISO date, else NULL.
 
-    Impossible dates (2021-02-30) and day-first text (13/05/2021) give NULL.
+    Partial dates, text after a date, impossible dates (2021-02-30) and day-first text (13/05/2021) give NULL.
     """
     text = strip_ws(c)
     attempts = [F.try_to_date(text, f) for f in formats]
-    return F.coalesce(*attempts, text.try_cast("date"))
+    iso = F.when(text.rlike(r"^\d{4}-\d{1,2}-\d{1,2}$"), text.try_cast("date"))
+    return F.coalesce(*attempts, iso)
 
 
 def whole_days_between(start: Column | str, end: Column | str) -> Column:

@@ -1,21 +1,10 @@
 """Quantiles of a column, exact or approximate, without one giant buffer.
 
-Spark's exact `percentile` keeps every distinct value of the column in one
-final aggregation buffer. That is fine for a product list but not for a
-column with one value per customer of a very large shop. `quantiles` uses it
-only when the count of values is below `buffer_limit`; above that it finds
-the exact order statistics in three distributed passes:
-
-1. count the values and take approximate quantiles with a rank error of at
-   most `eps * n` (`percentile_approx`, a bounded sketch);
-2. for every order statistic needed, bracket it between two approximate
-   values and count the values below the bracket;
-3. rank only the values inside each bracket (about `4 * eps * n` rows,
-   bounded by choosing `eps` from `n`) and pick the wanted rank.
-
-Edges are interpolated linearly between order statistics, as numpy's
-default and DuckDB's `quantile_cont` do. Only the resulting scalars reach the
-driver: at most two per requested probability.
+Exact quantiles count the rows of each distinct value, deal these counts into
+buckets by value, and look for the wanted ranks only in the buckets that hold
+them. Equal values are one row however many there are, and the path is the same
+for every size. Edges are interpolated linearly between order statistics. Only
+bucket totals and the values at the wanted ranks reach the driver.
 """
 
 from __future__ import annotations
@@ -26,21 +15,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest count of values for which one exact percentile buffer is used.
-BUFFER_LIMIT = 2_000_000
-# Upper bound on the rows ranked inside one bracket in the large-input path.
-BRACKET_ROWS = 100_000
+from emporia.functions.ranking import value_bucket
 
 
-def quantiles(
-    df: DataFrame,
-    columns: Sequence[str],
-    probs: Sequence[float],
-    *,
-    exact: bool = True,
-    relative_error: float = 1e-4,
-    buffer_limit: int = BUFFER_LIMIT,
-) -> dict[str, list[float | None]]:
+def quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float], *, exact: bool = True,
+              relative_error: float = 1e-4) -> dict[str, list[float | None]]:
     """Quantiles of each column at each probability; NULLs are ignored.
 
     With `exact=False` the edges come from `percentile_approx`, whose rank
@@ -48,72 +27,36 @@ def quantiles(
     values gives None for every probability.
     """
     probs = [float(p) for p in probs]
-    columns = list(columns)
     values = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
-    if not exact:
-        accuracy = max(1, math.ceil(1.0 / relative_error))
-        row = values.agg(*[F.percentile_approx(c, probs, accuracy).alias(c) for c in columns]).first()
-        return {c: (list(row[c]) if row[c] is not None else [None] * len(probs)) for c in columns}
-
-    counts = values.agg(*[F.count(c).alias(c) for c in columns]).first()
-    small = [c for c in columns if counts[c] <= buffer_limit]
-    large = [c for c in columns if counts[c] > buffer_limit]
-    out: dict[str, list[float | None]] = {}
-    if small:
-        row = values.agg(*[F.percentile(c, probs).alias(c) for c in small]).first()
-        for c in small:
-            out[c] = list(row[c]) if counts[c] else [None] * len(probs)
-    for c in large:
-        out[c] = _exact_large(values.select(c), c, counts[c], probs)
-    return out
-
-
-def _exact_large(values: DataFrame, column: str, n: int, probs: list[float]) -> list[float]:
-    """Exact interpolated quantiles of a column with n > 0 non-NULL values."""
-    positions = [(n - 1) * p for p in probs]
-    ranks = sorted({r for h in positions for r in (math.floor(h), min(math.floor(h) + 1, n - 1))})
-    eps = min(1e-4, BRACKET_ROWS / (4.0 * n))
-    accuracy = math.ceil(1.0 / eps)
-    lo_probs = [max(0.0, r / n - 2 * eps) for r in ranks]
-    hi_probs = [min(1.0, (r + 1) / n + 2 * eps) for r in ranks]
-    v = F.col(column)
-    row = values.agg(
-        F.percentile_approx(v, lo_probs, accuracy).alias("lo"),
-        F.percentile_approx(v, hi_probs, accuracy).alias("hi"),
-    ).first()
-    lows = [None if lp == 0.0 else x for lp, x in zip(lo_probs, row["lo"])]
-    highs = [None if hp == 1.0 else x for hp, x in zip(hi_probs, row["hi"])]
-
-    below = values.agg(*[
-        (F.count_if(v < F.lit(lo)) if lo is not None else F.lit(0)).alias(f"b{i}")
-        for i, lo in enumerate(lows)
-    ]).first()
-
-    brackets = F.array(*[
-        F.struct(F.lit(i).alias("i"), F.lit(lo).cast("double").alias("lo"), F.lit(hi).cast("double").alias("hi"))
-        for i, (lo, hi) in enumerate(zip(lows, highs))
-    ])
-    inside = F.filter(
-        brackets,
-        lambda b: (b["lo"].isNull() | (v >= b["lo"])) & (b["hi"].isNull() | (v <= b["hi"])),
-    )
-    tagged = (
-        values.where(v.isNotNull())
-        .select(v.alias("v"), F.explode(inside).alias("b"))
-        .select("v", F.col("b.i").alias("i"))
-    )
-    wanted = F.array(*[F.lit(r - below[f"b{i}"] + 1) for i, r in enumerate(ranks)])
-    picked = (
-        tagged.withColumn("rn", F.row_number().over(Window.partitionBy("i").orderBy("v")))
-        .where(F.col("rn") == F.element_at(wanted, F.col("i") + 1))
-        .select("i", "v")
-        .collect()
-    )
-    at_rank = {ranks[r["i"]]: r["v"] for r in picked}
-    result = []
-    for h in positions:
-        lo_r = math.floor(h)
-        hi_r = min(lo_r + 1, n - 1)
-        a, b = at_rank[lo_r], at_rank[hi_r]
-        result.append(a + (h - lo_r) * (b - a))
-    return result
+    if exact:
+        return {c: _exact(values, c, probs) for c in columns}
+    accuracy = max(1, math.ceil(1.0 / relative_error))
+    row = values.agg(*[F.percentile_approx(c, probs, accuracy).alias(c) for c in columns]).first()
+    return {c: (list(row[c]) if row[c] is not None else [None] * len(probs)) for c in columns}
+
+
+def _exact(values: DataFrame, column: str, probs: list[float]) -> list[float | None]:
+    counts = (values.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value"))
+              .agg(F.count(F.lit(1)).alias("n")).persist())
+    try:
+        bucketed = counts.withColumn("bucket", value_bucket(counts, "value"))
+        before, total = {}, 0
+        for row in bucketed.groupBy("bucket").agg(F.sum("n").alias("n")).orderBy("bucket").collect():
+            before[row.bucket] = total
+            total += row.n
+        if not total:
+            return [None] * len(probs)
+        positions = [(total - 1) * p for p in probs]
+        ranks = sorted({r for h in positions for r in (math.floor(h), math.ceil(h))})
+        holds = {r: max(b for b, first in before.items() if first <= r) for r in ranks}
+        offset = F.create_map(*[F.lit(x) for b in set(holds.values()) for x in (b, before[b])])
+        upper = (F.sum("n").over(Window.partitionBy("bucket").orderBy("value"))
+                 + F.element_at(offset, F.col("bucket")))
+        found = (bucketed.where(F.col("bucket").isin(*set(holds.values()))).withColumn("upper", upper)
+                 .withColumn("rank", F.explode(F.filter(F.array(*map(F.lit, ranks)), lambda r: (
+                     (r < F.col("upper")) & (r >= F.col("upper") - F.col("n"))))))
+                 .select("rank", "value").collect())
+        at = {r["rank"]: r["value"] for r in found}
+        return [at[math.floor(h)] + (h - math.floor(h)) * (at[math.ceil(h)] - at[math.floor(h)]) for h in positions]
+    finally:
+        counts.unpersist()

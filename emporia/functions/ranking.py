@@ -1,65 +1,66 @@
-"""Exact rank within a group without gathering the group in one task.
+"""Ranks, order statistics and previous rows without gathering a group in one task.
 
-A window partitioned by the group sorts each group in a single task, which
-stalls when one group holds a large share of the rows. Here the rows are
-range-partitioned on (group, value descending); equal keys always land in the
-same partition, so ties never straddle a boundary. Each row's rank is the
-number of rows of its group in earlier partitions, plus its rank among its
-group's rows in its own partition (at most one partition's worth of rows).
-Only one count per partition and group is combined across partitions.
+Rows are dealt into buckets by their own values only, so every recomputation of
+a plan deals them the same way. Equal values are counted before they are
+shuffled, so ties never pile up, and only one count per bucket is combined
+across buckets.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+BUCKETS = 200
 
-def rank_within(df: DataFrame, group: str, value: str, out: str = "rank", partitions: int | None = None) -> DataFrame:
+
+def value_bucket(distinct: DataFrame, value: str) -> Column:
+    """A bucket number that grows with `value`, from cut points between the distinct values; NULL is in the lowest.
+
+    The cut points are computed here and become constants of the expression.
+    """
+    grid = [k / BUCKETS for k in range(1, BUCKETS)]
+    cuts = distinct.agg(F.percentile_approx(value, grid, 100 * BUCKETS)).first()[0]
+    if not cuts:
+        return F.lit(0)
+    kind = distinct.schema[value].dataType
+    return F.coalesce(F.size(F.filter(F.array(*[F.lit(c).cast(kind) for c in sorted(set(cuts))]),
+                                      lambda cut: cut <= F.col(value))), F.lit(0)) + F.col(value).isNotNull().cast("int")
+
+
+def rank_within(df: DataFrame, group: str, value: str, out: str = "rank") -> DataFrame:
     """Add `out`: 1 + the number of rows in the same group with a strictly larger `value`.
 
     Equal values share a rank and leave gaps, as SQL RANK() does. NULL values
-    rank last, as in a descending sort.
+    rank last, as in a descending sort, and a NULL group is a group of its own.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(n, F.col(group), F.desc(value)).withColumn("_part", F.spark_partition_id())
-    counts = ordered.groupBy("_part", group).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(F.col("_part").alias("_o_part"), F.col(group).alias("_o_group"),
-                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    local = Window.partitionBy("_part", group).orderBy(F.desc(value))
-    ranked = ordered.withColumn("_local", F.rank().over(local))
-    # A NULL group is a group of its own, so it is matched NULL-safely.
-    on = (ranked["_part"] == offsets["_o_part"]) & ranked[group].eqNullSafe(offsets["_o_group"])
-    return (
-        ranked.join(offsets, on)
-        .withColumn(out, (F.col("_offset") + F.col("_local")).cast("int"))
-        .drop("_part", "_o_part", "_o_group", "_offset", "_local")
-    )
+    counts = df.groupBy(F.col(group).alias("_group"), F.col(value).alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
+    counts = counts.withColumn("_bucket", value_bucket(counts, "_value"))
+    higher = Window.partitionBy("_group").orderBy(F.desc("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (counts.groupBy("_group", "_bucket").agg(F.sum("_n").alias("_total"))
+               .select(F.col("_group").alias("_o_group"), F.col("_bucket").alias("_o_bucket"),
+                       F.coalesce(F.sum("_total").over(higher), F.lit(0)).alias("_offset")))
+    inside = (Window.partitionBy("_group", "_bucket").orderBy(F.desc("_value"))
+              .rowsBetween(Window.unboundedPreceding, -1))
+    ranks = (counts.withColumn("_local", F.coalesce(F.sum("_n").over(inside), F.lit(0)))
+             .join(offsets, F.col("_group").eqNullSafe(F.col("_o_group")) & (F.col("_bucket") == F.col("_o_bucket")))
+             .select("_group", "_value", (F.col("_offset") + F.col("_local") + 1).cast("int").alias(out)))
+    return (df.join(ranks, F.col(group).eqNullSafe(F.col("_group")) & F.col(value).eqNullSafe(F.col("_value")))
+            .drop("_group", "_value"))
 
 
-def previous_within(df: DataFrame, group: str, order: str, out: str = "previous",
-                    partitions: int | None = None) -> DataFrame:
+def previous_within(df: DataFrame, group: str, order: str, span: Column, out: str = "previous") -> DataFrame:
     """Add `out`: the `order` value of the preceding row of the same group, NULL for the first.
 
-    Rows are range-partitioned on (group, order), so a group with a large share
-    of the rows spans several partitions. Within a partition the preceding row
-    comes from a window; the first row of a group in a partition takes the
-    group's last value in the nearest earlier partition that holds the group.
-    Rows with equal (group, order) get each other as previous in any order,
-    which gives them a gap of zero.
+    `span` is an expression that grows with `order`, such as its month. A group
+    is sorted one span at a time; the first row of a span takes the last value
+    of the group's nearest earlier span. Rows with equal group and order get each
+    other as previous in any order, which gives them a gap of zero.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(n, F.col(group), F.col(order)).withColumn("_part", F.spark_partition_id())
-    ends = ordered.groupBy("_part", group).agg(F.max(order).alias("_last"))
-    carried = ends.select(
-        F.col("_part").alias("_e_part"), F.col(group).alias("_e_group"),
-        F.lag("_last").over(Window.partitionBy(group).orderBy("_part")).alias("_carried"))
-    local = Window.partitionBy("_part", group).orderBy(order)
-    with_local = ordered.withColumn("_local", F.lag(order).over(local))
-    on = (with_local["_part"] == carried["_e_part"]) & with_local[group].eqNullSafe(carried["_e_group"])
-    return (
-        with_local.join(carried, on)
-        .withColumn(out, F.coalesce(F.col("_local"), F.col("_carried")))
-        .drop("_part", "_e_part", "_e_group", "_local", "_carried")
-    )
+    rows = df.withColumn("_span", span)
+    last = rows.groupBy(F.col(group).alias("_group"), F.col("_span").alias("_of")).agg(F.max(order).alias("_last"))
+    carried = last.withColumn("_carried", F.lag("_last").over(Window.partitionBy("_group").orderBy("_of"))).drop("_last")
+    local = F.lag(order).over(Window.partitionBy(group, "_span").orderBy(order))
+    return (rows.withColumn("_local", local)
+            .join(carried, F.col(group).eqNullSafe(F.col("_group")) & F.col("_span").eqNullSafe(F.col("_of")))
+            .withColumn(out, F.coalesce("_local", "_carried")).drop("_span", "_group", "_of", "_local", "_carried"))

@@ -17,15 +17,17 @@ def dedupe_order_items(items: DataFrame, order_by: str | None = "loaded_at") ->
     """Keep one row per repeated delivery of an order line: the first by `order_by`.
 
     Repeats agree on order_id, product_id, quantity, unit_price and discount,
-    NULL equal to NULL. By default the earliest loaded row survives. This is a
-    hash aggregate, combined map-side, rather than a window: the first row is
-    the minimum of (order_by, other columns), so groups never need sorting and
-    a hot product does not matter because order_id is part of the key. With
+    NULL equal to NULL. By default the earliest loaded row survives. With no
+    column besides order_by this is a hash aggregate, combined map-side;
+    otherwise the first row is the minimum of (order_by, other columns). A hot
+    product does not matter because order_id is part of the key. With
     order_by=None any one row of each group survives.
     """
     others = [c for c in items.columns if c not in LINE_KEY]
     if order_by is None or not others:
         return items.dropDuplicates(LINE_KEY)
+    if others == [order_by]:
+        return items.groupBy(*LINE_KEY).agg(F.min(order_by).alias(order_by)).select(*items.columns)
     ordered = [order_by] + [c for c in others if c != order_by]
     first = F.min(F.struct(*[F.col(c) for c in ordered])).alias("_first")
     return items.groupBy(*LINE_KEY).agg(first).select(

@@ -297,7 +297,7 @@ def repeat_purchase_interval(rfm: DataFrame, orders: DataFrame, relative_error:
     Orders of customers outside the segment table are left out.
     """
     timed = orders.select("customer_id", "order_date").where(F.col("customer_id").isNotNull())
-    paired = previous_within(timed, "customer_id", "order_date", "previous_order").where(
+    paired = previous_within(timed, "customer_id", "order_date", F.trunc("order_date", "month"), "previous_order").where(
         F.col("previous_order").isNotNull())
     gaps = paired.select("customer_id", (elapsed_seconds("previous_order", "order_date") / 86400.0).alias("gap"))
     accuracy = max(1, int(round(1 / relative_error)))

@@ -92,7 +92,8 @@ GROUP BY cal.order_date
 
 def daily_revenue(sales: DataFrame) -> DataFrame:
     """Exact gross revenue per calendar date with sales (decimal)."""
-    return sales.groupBy(F.to_date("order_date").alias("sale_date")).agg(F.sum(line_amount()).alias("revenue"))
+    return sales.groupBy(F.to_date("order_date").alias("sale_date")).agg(
+        F.coalesce(F.sum(line_amount()), F.lit(0)).alias("revenue"))
 
 
 def daily_revenue_rolling(sales: DataFrame, window: int = 30) -> DataFrame:
@@ -111,7 +112,8 @@ def daily_revenue_rolling(sales: DataFrame, window: int = 30) -> DataFrame:
 
 def monthly_revenue(sales: DataFrame) -> DataFrame:
     """Gross revenue per month with sales, numbered from 0 in time order; empty months skipped."""
-    monthly = sales.groupBy(year_month("order_date").alias("year_month")).agg(F.sum(line_amount()).alias("revenue"))
+    monthly = sales.groupBy(year_month("order_date").alias("year_month")).agg(
+        F.coalesce(F.sum(line_amount()), F.lit(0)).alias("revenue"))
     return monthly.select(
         "year_month",
         (F.row_number().over(Window.orderBy("year_month")) - 1).cast("int").alias("month_index"),
@@ -188,7 +190,8 @@ def revenue_seasonality(sales: DataFrame) -> DataFrame:
 
     is_peak marks the largest mean, the lowest month number on ties.
     """
-    monthly = sales.groupBy(F.trunc("order_date", "month").alias("m")).agg(F.sum(line_amount()).alias("revenue"))
+    monthly = sales.groupBy(F.trunc("order_date", "month").alias("m")).agg(
+        F.coalesce(F.sum(line_amount()), F.lit(0)).alias("revenue"))
     calendar = monthly.agg(F.min("m").alias("lo"), F.max("m").alias("hi")).select(
         F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("m"))
     filled = calendar.join(monthly, "m", "left").select(
@@ -210,12 +213,12 @@ MONTHLY_REVENUE_SQL = f"""
 WITH s AS ({_SALES})
 SELECT strftime(order_date, '%Y-%m') AS year_month,
        CAST(ROW_NUMBER() OVER (ORDER BY strftime(order_date, '%Y-%m')) - 1 AS INTEGER) AS month_index,
-       CAST(SUM(amount) AS DOUBLE) AS revenue
+       CAST(COALESCE(SUM(amount), 0) AS DOUBLE) AS revenue
 FROM s GROUP BY 1
 """
 
 DAILY_REVENUE_ROLLING_SQL = f"""
-WITH s AS ({_SALES}), d AS (SELECT CAST(order_date AS DATE) AS sale_date, SUM(amount) AS revenue FROM s GROUP BY 1)
+WITH s AS ({_SALES}), d AS (SELECT CAST(order_date AS DATE) AS sale_date, COALESCE(SUM(amount), 0) AS revenue FROM s GROUP BY 1)
 SELECT sale_date, CAST(revenue AS DOUBLE) AS revenue,
        CASE WHEN COUNT(*) OVER w = 30 THEN CAST(AVG(revenue) OVER w AS DOUBLE) END AS rolling_mean
 FROM d WINDOW w AS (ORDER BY sale_date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)

@@ -17,7 +17,7 @@ from emporia.operators import (audit, catalog, cleaning, contacts, insights, inv
                                segments, timeseries)
 from emporia.plans import stages
 from emporia.sources import sql, tables, workspace
-from emporia.sources.stages import read_stage
+from emporia.sources.stages import read_stage, write_stage
 from emporia.sources.tables import TableSource
 
 
@@ -377,8 +377,10 @@ def cleaning_audit(spark: SparkSession, source: str) -> DataFrame:
 
 
 def quarantine_order_lines(spark: SparkSession, source: str) -> DataFrame:
-    t = TableSource(spark, source)
-    return quality.quarantine_order_lines(t.order_items, t.shop_orders, t.products)
+    """Save the unusable order lines as a stage table of their own and return that table."""
+    t, out = TableSource(spark, source), workspace.fresh_dir(spark, "quarantine")
+    write_stage(quality.quarantine_order_lines(t.order_items, t.shop_orders, t.products), out, "quarantined_order_lines")
+    return read_stage(spark, out, "quarantined_order_lines")
 
 
 # Stages. Outputs go to a new folder under the session's shared checkpoint folder.

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emporia import schemas
-from emporia.operators import (audit, catalog, cleaning, contacts, insights, inventory, recommend, reports, segments,
+from emporia.operators import (audit, catalog, cleaning, contacts, insights, inventory, quality, recommend, reports, segments,
                                timeseries)
 from emporia.sources.stages import read_stage, write_stage
 from emporia.sources.tables import ShopTables
@@ -70,6 +70,7 @@ def clean_stage(spark: SparkSession, tables: ShopTables, out_dir: str) -> DataFr
     lines = read_stage(spark, out_dir, "order_lines", ORDER_LINES)
     orders = read_stage(spark, out_dir, "shop_orders", schemas.SHOP_ORDERS)
     outputs = {
+        "quarantined_order_lines": quality.quarantine_order_lines(tables.order_items, tables.shop_orders, tables.products),
         "reviews": cleaning.clean_reviews(tables.reviews),
         "products": cleaning.flag_price_outliers(tables.products),
         "customers": cleaning.clean_customers(tables.customers),
@@ -82,7 +83,8 @@ def clean_stage(spark: SparkSession, tables: ShopTables, out_dir: str) -> DataFr
         outputs["legacy_customers"] = contacts.clean_legacy_customers(tables.legacy_customers)
     if tables.supplier_catalog is not None:
         outputs["supplier_catalog"] = tables.supplier_catalog
-        outputs["enriched_products"] = catalog.enrich_products(tables.products, tables.supplier_catalog)
+        outputs["enriched_products"] = catalog.enrich_products(
+            cleaning.flag_price_outliers(tables.products), tables.supplier_catalog)
         outputs["supplier_only_skus"] = catalog.supplier_only_skus(tables.supplier_catalog, tables.products)
     _write_all(outputs, out_dir)
     return read_stage(spark, out_dir, "order_lines", ORDER_LINES)

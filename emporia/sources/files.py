@@ -38,7 +38,6 @@ CSV_OPTIONS = {
     "inferSchema": "false",
     "quote": '"',
     "escape": '"',
-    # An unquoted empty field is NULL; a quoted empty field ("") is the empty string.
     "nullValue": "\u0000",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
@@ -66,7 +65,7 @@ def read_legacy_customers(spark: SparkSession, path: str, multi_line: bool = Fal
     cols = _by_trimmed_header(raw, LEGACY_HEADERS, "legacy customers")
     out = []
     for header, name in LEGACY_HEADERS.items():
-        c = F.col(f"`{cols[header]}`")
+        c = F.nullif(F.col(f"`{cols[header]}`"), F.lit(""))
         out.append((c if name == "name_raw" else tokens_to_null(c, LEGACY_NULL_TOKENS)).alias(name))
     return raw.select(*out)
 

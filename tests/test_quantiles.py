@@ -14,18 +14,12 @@ def values(spark):
     return v, spark.createDataFrame(rows, "x double").repartition(7)
 
 
-def test_exact_single_buffer_matches_numpy(values):
+def test_exact_matches_numpy(values):
     v, df = values
     got = quantiles(df, ["x"], PROBS)["x"]
     assert np.allclose(got, np.quantile(v, PROBS), rtol=0, atol=1e-9)
 
 
-def test_exact_bracketed_path_matches_numpy(values):
-    v, df = values
-    got = quantiles(df, ["x"], PROBS, buffer_limit=0)["x"]
-    assert np.allclose(got, np.quantile(v, PROBS), rtol=0, atol=1e-9)
-
-
 def test_approximate_rank_error_is_bounded(values):
     v, df = values
     got = quantiles(df, ["x"], PROBS, exact=False, relative_error=0.01)["x"]

@@ -1,20 +1,18 @@
+import datetime as dt
+
 import pytest
 
-from emporia.operators import reports
+from emporia.operators import reports, timeseries
 from emporia.plans import jobs
 from tests.helpers import assert_matches_sql
 
 CASES = [
     ("category_revenue", reports.CATEGORY_REVENUE_SQL),
-    ("top_customers", reports.TOP_CUSTOMERS_SQL),
     ("monthly_revenue_trend", reports.MONTHLY_REVENUE_TREND_SQL),
     ("category_return_rate", reports.CATEGORY_RETURN_RATE_SQL),
     ("customers_active_every_quarter", reports.CUSTOMERS_ACTIVE_EVERY_QUARTER_SQL),
-    ("top_rated_products", reports.TOP_RATED_PRODUCTS_SQL),
     ("device_engagement", reports.DEVICE_ENGAGEMENT_SQL),
-    ("product_rank_in_category", reports.PRODUCT_RANK_IN_CATEGORY_SQL),
     ("payment_mix_by_country", reports.PAYMENT_MIX_BY_COUNTRY_SQL),
-    ("city_revenue_per_customer", reports.CITY_REVENUE_PER_CUSTOMER_SQL),
 ]
 
 
@@ -34,3 +32,51 @@ def test_rank_ties_share_rank_with_gaps(spark):
                                      "product_id bigint, name string, category string")
     got = [(r.product_id, r.revenue_rank) for r in reports.product_rank_in_category(items, products).collect()]
     assert got == [(1, 1), (2, 1), (3, 3)]
+
+
+def _orders(spark, rows):
+    """One order line of one unit for each (order, customer, product, price, date)."""
+    orders = spark.createDataFrame([(o, c, dt.datetime.fromisoformat(d)) for o, c, _, _, d in rows],
+                                   "order_id bigint, customer_id bigint, order_date timestamp_ntz")
+    items = spark.createDataFrame([(o, p, 1, price, 0.0) for o, _, p, price, _ in rows],
+                                  "order_id bigint, product_id bigint, quantity int, unit_price double, discount double")
+    return orders, items
+
+
+def _customers(spark, rows):
+    return spark.createDataFrame([(i, f"n{i}", city, "DE", dt.date(2020, 1, i % 28 + 1)) for i, city in rows],
+                                 "customer_id bigint, name string, city string, country string, signup_date date")
+
+
+def test_top_customers_by_hand(spark):
+    orders, items = _orders(spark, [(1, 1, 1, 5.0, "2024-01-01"), (2, 2, 1, 9.0, "2024-01-01"), (3, 1, 1, 6.0, "2024-02-01"),
+                                    (4, 3, 1, 2.0, "2024-02-01"), (5, 99, 1, 50.0, "2024-02-01")])
+    got = reports.top_customers(_customers(spark, [(1, "A"), (2, "B"), (3, None)]), orders, items, n=2).collect()
+    assert [r.customer_id for r in got] == [1, 2]
+    assert 11.0 in tuple(got[0]) and 9.0 in tuple(got[1])
+
+
+def test_top_rated_products_by_hand(spark):
+    products = spark.createDataFrame([(1, "a", "C"), (2, "b", "C"), (3, "c", "C")],
+                                     "product_id bigint, name string, category string")
+    ratings = {1: [5, 4, 0, 6], 2: [5, 5, None], 3: [5]}
+    reviews = spark.createDataFrame([(p, r) for p, given in ratings.items() for r in given], "product_id bigint, rating int")
+    got = reports.top_rated_products(products, reviews, min_reviews=2, n=5).collect()
+    assert [r.product_id for r in got] == [2, 1]
+    assert 5.0 in tuple(got[0]) and 4.5 in tuple(got[1])
+
+
+def test_city_revenue_per_customer_by_hand(spark):
+    customers = _customers(spark, [(1, "A"), (2, "A"), (3, "B"), (4, "B"), (5, "C")])
+    orders, items = _orders(spark, [(1, 1, 1, 10.0, "2024-01-01"), (2, 3, 1, 4.0, "2024-01-01"), (3, 4, 1, 20.0, "2024-01-01"),
+                                    (4, 5, 1, 99.0, "2024-01-01")])
+    got = reports.city_revenue_per_customer(customers, orders, items, min_customers=2).collect()
+    assert [r.city for r in got] == ["B", "A"]
+    assert 12.0 in tuple(got[0]) and 5.0 in tuple(got[1])
+
+
+def test_day_with_only_null_amounts_counts_as_zero(spark):
+    sales = spark.createDataFrame([(dt.datetime(2024, 1, 1), 1, 10.0, 0.0), (dt.datetime(2024, 1, 2), 1, 10.0, None)],
+                                  "order_date timestamp_ntz, quantity int, unit_price double, discount double")
+    got = timeseries.daily_revenue_rolling(sales, window=2).collect()
+    assert [(r.revenue, r.rolling_mean) for r in got] == [(10.0, None), (0.0, 5.0)]

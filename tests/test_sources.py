@@ -26,7 +26,7 @@ def test_legacy_csv_headers_tokens_and_spacing(spark):
         f.write(text)
     got = rows_of(files.read_legacy_customers(spark, path))
     assert got == [("\tAnn O'Neil ", " a@x.example ", "March 05, 2021", "Oak", None),
-                   ("N/A", None, None, "", None),
+                   ("N/A", None, None, None, None),
                    ('Bob "The" Cook', None, "2021-01-02", "  ", None)]
 
 
