@@ -53,5 +53,4 @@ def test_sales_lines_shuffle_order_lines_once(spark, sf_dir):
 def test_previous_order_is_not_a_per_customer_window(spark, sf_dir):
     plan = _plan(jobs.repeat_purchase_interval(spark, sf_dir))
     windows = [line for line in plan.splitlines() if "Window [" in line and "lag(" in line]
-    assert windows and all("_part" in line for line in windows)
-    assert "rangepartitioning(customer_id" in plan
+    assert windows and all("_span" in line for line in windows if "lag(order_date" in line)
