@@ -1,7 +1,7 @@
 """The cleaning audit: one long table of figures describing what cleaning found and changed.
 
 Each table contributes one aggregate pass whose single row is unpivoted to
-(table, metric, value); nothing but those few figures is computed.
+(table, metric, value); ratings outside 1 to 5 add one row for each value found.
 """
 
 from __future__ import annotations
@@ -44,6 +44,9 @@ def cleaning_audit(tables) -> DataFrame:
             F.count_if(~F.coalesce(F.col("rating").between(1, 5), F.lit(False))).alias("bad_or_null_ratings"),
             F.count_if(F.col("rating").between(1, 5)).alias("rows_clean"),
             F.count_if(F.col("rating").between(1, 5) & F.col("review_text").isNull()).alias("valid_without_text"))),
+        tables.reviews.where(~F.col("rating").between(1, 5)).groupBy("rating").agg(F.count(F.lit(1)).alias("value")).select(
+            F.lit("reviews").alias("table"), F.concat(F.lit("ratings_of_"), F.col("rating").cast("string")).alias("metric"),
+            F.col("value").cast("double")),
         _long("customers", tables.customers.agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_if(F.col("city").isNull()).alias("city_filled"),

@@ -2,7 +2,7 @@
 
 The export has no key. Deduplication keeps the latest row per email or per
 normalized (name, city) with map-side combined aggregates; rows with a NULL
-key part bypass the grouping so that they do not collapse into one group.
+key part get a key of their own so that they do not collapse into one group.
 """
 
 from __future__ import annotations
@@ -51,39 +51,37 @@ def standardize_dates(df: DataFrame, column: str = "signup_date_raw", out: str =
 
 
 def _latest_per_key(df: DataFrame, keys: list) -> DataFrame:
-    """Rows with a non-NULL key: the one with the latest signup_date (NULL latest) per key.
+    """One row per key: the one with the latest signup_date, NULL being the latest.
 
-    A hash aggregate keeps the maximum of (date is NULL, date, other columns)
-    per key. It is combined map-side, so even a key shared by a large share of
-    the rows never gathers them in one task; ties on the date go to the
-    greatest remaining columns, which makes the choice repeatable.
+    An aggregate keeps the maximum of (date is NULL, date, all columns) per key.
+    It is combined map-side, so even a key shared by a large share of the rows
+    never gathers them in one task; ties on the date go to the greatest
+    remaining columns, which makes the choice repeatable.
     """
-    others = [c for c in df.columns if c not in keys]
     best = F.max(F.struct(F.col("signup_date").isNull().alias("_undated"), F.col("signup_date").alias("_date"),
-                          *[F.col(c) for c in others])).alias("_best")
-    return df.groupBy(*keys).agg(best).select(
-        *[F.col(c) if c in keys else F.col(f"_best.{c}").alias(c) for c in df.columns])
+                          F.struct(*CLEAN_COLUMNS).alias("row"))).alias("_best")
+    return df.groupBy(*keys).agg(best).select("_best.row.*")
 
 
 def dedupe_by_email(legacy: DataFrame) -> DataFrame:
-    """Keep the latest row per exact (case-sensitive) email; NULL emails all survive."""
-    rows = legacy.select(*CLEAN_COLUMNS)
-    keyed = _latest_per_key(rows.where(F.col("email").isNotNull()), ["email"])
-    return keyed.unionByName(rows.where(F.col("email").isNull()))
+    """Keep the latest row per exact (case-sensitive) email; NULL emails all survive.
+
+    Rows without an email get a key of their own, so one grouping serves all rows.
+    """
+    own = F.when(F.col("email").isNull(), F.monotonically_increasing_id())
+    return _latest_per_key(legacy.select(*CLEAN_COLUMNS, own.alias("_own")), ["email", "_own"])
 
 
 def dedupe_by_name_city(legacy: DataFrame) -> DataFrame:
     """Keep the latest row per trimmed, lower-cased (name, city), even if emails differ.
 
     Rows with a NULL name or city never match on the key; of those, only exact
-    copies collapse.
+    copies collapse, as the whole row is their key.
     """
-    rows = legacy.select(*CLEAN_COLUMNS).withColumns({
-        "_n": F.lower(strip_ws("name")), "_c": F.lower(strip_ws("city"))})
-    has_key = F.col("_n").isNotNull() & F.col("_c").isNotNull()
-    keyed = _latest_per_key(rows.where(has_key), ["_n", "_c"])
-    loose = rows.where(~has_key).dropDuplicates(CLEAN_COLUMNS)
-    return keyed.unionByName(loose).drop("_n", "_c")
+    name, city = F.lower(strip_ws("name")), F.lower(strip_ws("city"))
+    own = F.when(name.isNull() | city.isNull(), F.struct(*CLEAN_COLUMNS))
+    return _latest_per_key(legacy.select(*CLEAN_COLUMNS, name.alias("_name"), city.alias("_city"), own.alias("_own")),
+                           ["_name", "_city", "_own"])
 
 
 def clean_legacy_customers(legacy: DataFrame) -> DataFrame:

@@ -3,27 +3,26 @@
 Similarity and scoring are matrix products over the k popular products. The
 purchase matrix is shuffled once by customer and sorted within partitions;
 each task then turns whole customers into dense rows of k columns and
-multiplies with numpy. A task emits at most k x k partial dot products (for
-similarity) or n rows per customer (for recommendations), never the pairs of
-products inside a customer's basket, so a customer who bought everything
-costs no more than any other.
+multiplies with numpy, in blocks of bounded size for any k. A task emits at
+most k x k partial dot products (for similarity) or n rows per customer and
+block (for recommendations), never the pairs of products inside a customer's
+basket, so a customer who bought everything costs no more than any other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from emporia.operators.timeseries import _SALES
 
-# Most products a purchase matrix may hold: the dense blocks and the similarity
-# matrix shipped to tasks grow with its square.
-MAX_MATRIX_PRODUCTS = 2000
+# Values of the largest dense block that a task holds; more products are multiplied in more blocks.
+BLOCK_VALUES = 4_000_000
 
 
 def popular_products(sales: DataFrame, k: int = 80) -> DataFrame:
@@ -60,13 +59,13 @@ FROM s WHERE product_id IN (SELECT product_id FROM p) GROUP BY customer_id, prod
 """
 
 
-def _block_tools():
-    """Per-task helpers, built as closures so executors need not import this package.
+def _dense_blocks(ids: np.ndarray):
+    """A reader of batches sorted by customer: customers with their dense rows over the products `ids`.
 
-    whole_customers regroups Arrow batches sorted by customer so that no
-    customer is split between frames; dense turns a frame into the block's
-    customers and their dense rows over the popular products.
+    No customer is split between blocks, and a block holds at most BLOCK_VALUES
+    values. It is a closure, so executors need not import this package.
     """
+    height = max(1, BLOCK_VALUES // max(1, len(ids)))
 
     def whole_customers(batches):
         carry = None
@@ -83,22 +82,30 @@ def _block_tools():
         if carry is not None and len(carry):
             yield carry
 
-    def dense(block, index):
-        customers, rows = np.unique(block["customer_id"].to_numpy(), return_inverse=True)
-        cols = np.array([index[p] for p in block["product_id"].to_numpy()], dtype=np.int64)
-        x = np.zeros((len(customers), len(index)), dtype=np.float64)
-        np.add.at(x, (rows, cols), block["quantity"].to_numpy(dtype=np.float64))
-        return customers, x
+    def blocks(batches):
+        for rows in whole_customers(batches):
+            customers, row = np.unique(rows["customer_id"].to_numpy(), return_inverse=True)
+            column = np.searchsorted(ids, rows["product_id"].to_numpy())
+            quantity = rows["quantity"].to_numpy(dtype=np.float64)
+            for first in range(0, len(customers), height):
+                here = (row >= first) & (row < first + height)
+                x = np.zeros((len(customers[first:first + height]), len(ids)))
+                np.add.at(x, (row[here] - first, column[here]), quantity[here])
+                yield customers[first:first + height], x
 
-    return whole_customers, dense
+    return blocks
 
 
-def _matrix_products(matrix: DataFrame) -> list[int]:
-    """The matrix's product ids, checked against the size bound before they are shipped to tasks."""
-    ids = matrix.select("product_id").distinct().orderBy("product_id").limit(MAX_MATRIX_PRODUCTS + 1).collect()
-    if len(ids) > MAX_MATRIX_PRODUCTS:
-        raise ValueError(f"purchase matrix has more than {MAX_MATRIX_PRODUCTS} products; build it from a top-k list")
-    return [r["product_id"] for r in ids]
+def _matrix_products(matrix: DataFrame) -> np.ndarray:
+    """The matrix's product ids in order: the k of the popular list it was built from."""
+    rows = matrix.select("product_id").distinct().collect()
+    return np.sort(np.array([r["product_id"] for r in rows], dtype=np.int64))
+
+
+def _column_blocks(ids: np.ndarray) -> list[slice]:
+    """The products in runs, each so short that its products x all products fit one block."""
+    width = max(1, BLOCK_VALUES // max(1, len(ids)))
+    return [slice(first, first + width) for first in range(0, max(1, len(ids)), width)]
 
 
 def _by_customer(matrix: DataFrame) -> DataFrame:
@@ -109,28 +116,27 @@ def _by_customer(matrix: DataFrame) -> DataFrame:
 def product_similarity(matrix: DataFrame) -> DataFrame:
     """Cosine between products' customer vectors, for ordered pairs with a common customer.
 
-    Each task accumulates the Gram matrix X^T X of its customers (k x k);
-    partial matrices are summed by a small aggregate. The diagonal gives the
-    squared vector lengths. Quantities are integers, so the dot products are
-    exact in double precision.
+    Each task accumulates the products' dot products over its customers, for one
+    run of product columns at a time; partial sums are added by a small
+    aggregate. The diagonal gives the squared vector lengths. Quantities are
+    integers, so the dot products are exact in double precision.
     """
-    products = _matrix_products(matrix)
-    index = {p: i for i, p in enumerate(products)}
-    ids = np.array(products, dtype=np.int64)
-    whole_customers, dense = _block_tools()
-
-    def gram(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        g = np.zeros((len(ids), len(ids)))
-        for block in whole_customers(batches):
-            _, x = dense(block, index)
-            g += x.T @ x
-        a, b = np.nonzero(g)
-        yield pd.DataFrame({"product_a": ids[a], "product_b": ids[b], "dot": g[a, b]})
-
-    schema = T.StructType([T.StructField("product_a", T.LongType()), T.StructField("product_b", T.LongType()),
-                           T.StructField("dot", T.DoubleType())])
-    dots = _by_customer(matrix).mapInPandas(gram, schema).groupBy("product_a", "product_b") \
-        .agg(F.sum("dot").alias("dot"))
+    ids = _matrix_products(matrix)
+    dense = _dense_blocks(ids)
+
+    def dot_products(columns: slice):
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            dots = np.zeros((len(ids), len(ids[columns])))
+            for _, x in dense(batches):
+                dots += x.T @ x[:, columns]
+            a, b = np.nonzero(dots)
+            yield pd.DataFrame({"product_a": ids[a], "product_b": ids[columns][b], "dot": dots[a, b]})
+        return run
+
+    rows = _by_customer(matrix)
+    dots = reduce(DataFrame.union, [rows.mapInPandas(dot_products(c), "product_a long, product_b long, dot double")
+                                    for c in _column_blocks(ids)])
+    dots = dots.groupBy("product_a", "product_b").agg(F.sum("dot").alias("dot"))
     norms = dots.where(F.col("product_a") == F.col("product_b")).select(
         F.col("product_a").alias("p"), F.sqrt("dot").alias("norm"))
     pairs = dots.where(F.col("product_a") != F.col("product_b"))
@@ -156,48 +162,48 @@ def recommend_products(matrix: DataFrame, similarity: DataFrame, n: int = 3,
                        customers: DataFrame | None = None) -> DataFrame:
     """Up to n unowned popular products per customer, by summed similarity x owned quantity.
 
-    The k x k similarity matrix (bounded by k^2 values) is shipped to every
-    task; each task scores its customers as X @ S, masks owned products, keeps
-    positive scores rounded to 9 places and ranks them, ties by product id.
-    Every customer in the matrix is scored unless `customers` (a frame with a
-    customer_id column) restricts the run to those customers.
+    Tasks multiply blocks of customers with the similarities of one run of
+    products at a time, leave out owned products, keep positive scores rounded
+    to 9 places and pass on each customer's n best; the best of all runs are
+    ranked at the end, ties by product id. The k x k similarities pass through
+    the driver, one run after another. Every customer in the matrix is scored
+    unless `customers` (a frame with a customer_id column) restricts the run.
     """
     scored = matrix if customers is None else matrix.join(
         customers.select("customer_id").distinct(), "customer_id", "left_semi")
-    products = _matrix_products(matrix)
-    index = {p: i for i, p in enumerate(products)}
-    ids = np.array(products, dtype=np.int64)
-    sim = np.zeros((len(ids), len(ids)))
-    for r in similarity.collect():
-        if r["product_a"] in index and r["product_b"] in index:
-            sim[index[r["product_a"]], index[r["product_b"]]] = r["cosine"]
-
-    whole_customers, dense = _block_tools()
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for block in whole_customers(batches):
-            customers, x = dense(block, index)
-            s = np.round(x @ sim, 9)
-            s[x > 0] = 0.0
-            out_c, out_r, out_p, out_s = [], [], [], []
-            for row in range(len(customers)):
-                cand = np.nonzero(s[row] > 0)[0]
-                if not len(cand):
-                    continue
-                order = np.lexsort((ids[cand], -s[row, cand]))[:n]
-                chosen = cand[order]
-                out_c.extend([customers[row]] * len(chosen))
-                out_r.extend(range(1, len(chosen) + 1))
-                out_p.extend(ids[chosen])
-                out_s.extend(s[row, chosen])
-            yield pd.DataFrame({"customer_id": np.array(out_c, dtype=np.int64),
-                                "rank": np.array(out_r, dtype=np.int32),
-                                "product_id": np.array(out_p, dtype=np.int64),
-                                "score": np.array(out_s, dtype=np.float64)})
-
-    schema = T.StructType([T.StructField("customer_id", T.LongType()), T.StructField("rank", T.IntegerType()),
-                           T.StructField("product_id", T.LongType()), T.StructField("score", T.DoubleType())])
-    return _by_customer(scored).mapInPandas(score, schema)
+    ids = _matrix_products(matrix)
+    dense = _dense_blocks(ids)
+
+    def similarities(columns: slice) -> np.ndarray:
+        candidates = ids[columns]
+        block = np.zeros((len(ids), len(candidates)))
+        if len(candidates):
+            found = similarity.where(F.col("product_b").between(int(candidates[0]), int(candidates[-1]))).toPandas()
+            found = found[found.product_a.isin(ids) & found.product_b.isin(candidates)]
+            block[np.searchsorted(ids, found.product_a), np.searchsorted(candidates, found.product_b)] = found.cosine
+        return block
+
+    def best(columns: slice):
+        candidates, weights = ids[columns], similarities(columns)
+
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for who, x in dense(batches):
+                scores = np.round(x @ weights, 9)
+                row, column = np.nonzero((scores > 0) & (x[:, columns] <= 0))
+                order = np.lexsort((column, -scores[row, column], row))
+                row, column = row[order], column[order]
+                top = np.arange(len(row)) - np.searchsorted(row, row) < n
+                row, column = row[top], column[top]
+                yield pd.DataFrame({"customer_id": who[row], "product_id": candidates[column],
+                                    "score": scores[row, column]})
+        return run
+
+    rows = _by_customer(scored)
+    found = reduce(DataFrame.union, [rows.mapInPandas(best(c), "customer_id long, product_id long, score double")
+                                     for c in _column_blocks(ids)])
+    order = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+            .select("customer_id", "rank", "product_id", "score"))
 
 
 RECOMMEND_PRODUCTS_SQL = f"""

@@ -21,28 +21,31 @@ def _all_rows():
     return Window.partitionBy()
 
 
-def _month_labels(lines: DataFrame, column: str = "order_date") -> list[str]:
-    """Every yyyy-MM label from the first to the last month present (two scalars collected)."""
-    row = lines.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
-    if row["lo"] is None:
-        return []
-    y, m = row["lo"].year, row["lo"].month
-    labels = []
-    while (y, m) <= (row["hi"].year, row["hi"].month):
-        labels.append(f"{y:04d}-{m:02d}")
-        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
-    return labels
-
-
-def category_month_pivot(sales: DataFrame, products: DataFrame, months: list[str] | None = None) -> DataFrame:
+def _month_labels(first, last) -> list[str]:
+    """Every yyyy-MM label from the first to the last date."""
+    count = 12 * (last.year - first.year) + last.month - first.month + 1
+    months = [12 * first.year + first.month - 1 + k for k in range(count)]
+    return [f"{m // 12:04d}-{m % 12 + 1:02d}" for m in months]
+
+
+def category_month_pivot(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Gross revenue per category with one column per yyyy-MM month, in order; empty cells 0.
 
-    Supplying `months` skips the pass that finds the month range.
+    Columns run from the first to the last month with sales. The sales are read
+    once: their sums per category and month, a table as small as the result,
+    come to the driver, which needs the range of months to name the columns.
     """
-    labels = months if months is not None else _month_labels(sales)
-    lines = sales.join(products.select("product_id", "category"), "product_id").select(
-        "category", year_month("order_date").alias("year_month"), line_amount().alias("amount"))
-    wide = lines.groupBy("category").pivot("year_month", labels).agg(F.sum("amount"))
+    per_product = sales.groupBy("product_id", F.trunc("order_date", "month").alias("month")).agg(
+        F.sum(line_amount()).alias("amount"))
+    known = products.select("product_id", "category", F.lit(True).alias("known"))
+    monthly = per_product.join(known, "product_id", "left").groupBy("known", "category", "month").agg(
+        F.sum("amount").alias("amount"))
+    rows = monthly.collect()
+    months = [r.month for r in rows if r.month is not None]
+    labels = _month_labels(min(months), max(months)) if months else []
+    wide = (sales.sparkSession.createDataFrame(rows, monthly.schema).where("known")
+            .select("category", year_month("month").alias("year_month"), "amount")
+            .groupBy("category").pivot("year_month", labels).agg(F.sum("amount")))
     return wide.select("category", *[money(F.coalesce(F.col(f"`{m}`"), F.lit(0))).alias(m) for m in labels]) \
         .orderBy("category")
 

@@ -331,10 +331,13 @@ def product_scorecard(spark: SparkSession, source: str) -> DataFrame:
 
 
 def headline_findings(spark: SparkSession, source: str) -> DataFrame:
+    """The findings, all from one saved copy of the deduplicated order lines."""
     t = TableSource(spark, source)
-    sales = _sales(t)
-    cands = _candidates(t)
-    lines = insights.order_lines(t.order_items, t.shop_orders)
+    folder = workspace.fresh_dir(spark, "findings")
+    write_stage(insights.order_lines(t.order_items, t.shop_orders), folder, "order_lines")
+    lines = read_stage(spark, folder, "order_lines")
+    sales = lines.where(F.col("quantity") > 0)
+    cands = inventory.stock_candidates(inventory.demand_stats(sales), t.products, t.supplier_catalog)
     monthly = timeseries.monthly_revenue(sales)
     return insights.headline_findings(
         insights.segment_revenue(segments.rfm_segments(segments.rfm_metrics(t.customers, t.shop_orders, sales)),

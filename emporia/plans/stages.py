@@ -126,6 +126,7 @@ def model_stage(spark: SparkSession, stage_dir: str, out_dir: str | None = None)
     def customer_segments() -> None:
         metrics = segments.rfm_metrics(t["customers"], t["orders"], sales)
         write_stage(segments.rfm_segments(metrics), out_dir, "customer_segments")
+        metrics.unpersist()
 
     def recommendations() -> None:
         write_stage(recommend.purchase_matrix(sales, recommend.popular_products(sales)), out_dir, "purchase_matrix")
