@@ -108,15 +108,16 @@ def linked_conversations(messages: DataFrame, id_col: str = "message_id", text_c
     originals = parsed.select("id", F.explode("passages").alias("passage"))
     parents = (_latest_earlier(quotes, originals).where("original IS NOT NULL")
                .groupBy("id").agg(F.max_by("original", F.struct(-F.col("level"), "original")).alias("parent")))
-    # Each round doubles the distance that a message looks back, until all look at the start.
-    back = saved(parsed.select("id").join(parents, "id", "left").select(
+    # Each round doubles the distance that open messages look back; those that see a start are settled and rest.
+    answers = saved(parsed.select("id").join(parents, "id", "left").select(
         "id", F.col("parent").alias("parent_id"), F.coalesce("parent", "id").alias("root"),
-        F.col("parent").isNotNull().cast("long").alias("depth")), "answers")
-    far = None
-    while (now := back.agg(F.sum("depth")).first()[0]) != far:
-        far = now
-        above = back.select(F.col("id").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"))
-        back = saved(back.join(above, "root").select("id", "parent_id", F.col("next").alias("root"),
-                                                     (F.col("depth") + F.col("more")).alias("depth")), "answers")
-    return back.join(parsed, "id").select(F.col("id").alias(id_col), "parent_id", F.col("root").alias("conversation_id"),
+        F.col("parent").isNotNull().cast("long").alias("depth"), F.col("parent").isNull().alias("settled")), "answers")
+    settled, unsettled = answers.where("settled"), answers.where("NOT settled")
+    while not unsettled.isEmpty():
+        above = settled.union(unsettled).select(F.col("id").alias("root"), F.col("root").alias("next"),
+                                                F.col("depth").alias("more"), "settled")
+        answers = saved(unsettled.drop("settled").join(above, "root").select(
+            "id", "parent_id", F.col("next").alias("root"), (F.col("depth") + F.col("more")).alias("depth"), "settled"), "answers")
+        settled, unsettled = settled.union(answers.where("settled")), answers.where("NOT settled")
+    return settled.join(parsed, "id").select(F.col("id").alias(id_col), "parent_id", F.col("root").alias("conversation_id"),
                                           "depth", F.col("own").alias("text"))
