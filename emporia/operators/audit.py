@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from emporia.functions.dates import parse_mixed_dates, week_sunday
 from emporia.operators.catalog import catalog_coverage
-from emporia.operators.cleaning import dedupe_order_items, price_fences
+from emporia.operators.cleaning import dedupe_order_items, invalid_rating_values, price_fences
 from emporia.operators.contacts import clean_legacy_customers, drop_junk_customers
 from emporia.schemas import LINE_KEY
 
@@ -44,9 +44,10 @@ def cleaning_audit(tables) -> DataFrame:
             F.count_if(~F.coalesce(F.col("rating").between(1, 5), F.lit(False))).alias("bad_or_null_ratings"),
             F.count_if(F.col("rating").between(1, 5)).alias("rows_clean"),
             F.count_if(F.col("rating").between(1, 5) & F.col("review_text").isNull()).alias("valid_without_text"))),
-        tables.reviews.where(~F.col("rating").between(1, 5)).groupBy("rating").agg(F.count(F.lit(1)).alias("value")).select(
-            F.lit("reviews").alias("table"), F.concat(F.lit("ratings_of_"), F.col("rating").cast("string")).alias("metric"),
-            F.col("value").cast("double")),
+        invalid_rating_values(tables.reviews).select(
+            F.lit("reviews").alias("table"),
+            F.concat(F.lit("ratings_of_"), F.coalesce(F.col("rating").cast("string"), F.lit("null"))).alias("metric"),
+            F.col("review_rows").cast("double").alias("value")),
         _long("customers", tables.customers.agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_if(F.col("city").isNull()).alias("city_filled"),

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emporia.operators.cleaning import FLAG_PRICE_OUTLIERS_SQL, flag_price_outliers
+
 
 def catalog_coverage(products: DataFrame, catalog: DataFrame) -> DataFrame:
     """Distinct ids on each side, in both, and on one side only, as one row.
@@ -51,6 +53,21 @@ FROM products p LEFT JOIN supplier_catalog c ON p.product_id = c.product_id
 """
 
 
+def clean_products(products: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Every product with its price-outlier flag and the supplier's offer.
+
+    The fences come from the shop's products alone, so products that the supplier
+    lists twice do not move them.
+    """
+    return enrich_products(flag_price_outliers(products), catalog)
+
+
+CLEAN_PRODUCTS_SQL = f"""
+SELECT p.*, c.catalog_price, c.catalog_cost, c.stock_units, c.product_id IS NOT NULL AS in_supplier_catalog
+FROM ({FLAG_PRICE_OUTLIERS_SQL}) p LEFT JOIN supplier_catalog c ON p.product_id = c.product_id
+"""
+
+
 def supplier_only_skus(catalog: DataFrame, products: DataFrame) -> DataFrame:
     """Catalog rows whose SKU the shop never listed; repeated rows stay repeated."""
     return catalog.join(products.select("product_id"), "product_id", "left_anti")

@@ -102,6 +102,17 @@ SELECT *, review_text IS NOT NULL AS has_text FROM reviews WHERE rating BETWEEN
 """
 
 
+def invalid_rating_values(reviews: DataFrame, lo: int = 1, hi: int = 5) -> DataFrame:
+    """The ratings that clean_reviews drops, NULL among them, with the number of rows of each."""
+    valid = F.coalesce(F.col("rating").between(lo, hi), F.lit(False))
+    return reviews.where(~valid).groupBy("rating").agg(F.count(F.lit(1)).alias("review_rows"))
+
+
+INVALID_RATING_VALUES_SQL = """
+SELECT rating, COUNT(*) AS review_rows FROM reviews WHERE rating IS NULL OR rating NOT BETWEEN 1 AND 5 GROUP BY rating
+"""
+
+
 def price_fences(products: DataFrame, k: float = 1.5, exact: bool = True) -> tuple[float, float, float, float]:
     """Quartiles and Tukey fences of non-NULL unit prices: (q1, q3, low, high)."""
     q1, q3 = quantiles(products, ["unit_price"], [0.25, 0.75], exact=exact)["unit_price"]

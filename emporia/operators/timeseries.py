@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from emporia.functions.dates import week_sunday, year_month
 from emporia.functions.money import line_amount, money
 from emporia.operators.reports import amount_sql
-
+from emporia.schemas import LINE_KEY
 
 
 def _all_rows():
@@ -282,3 +282,33 @@ SELECT 'forecast', CAST(n + k AS INTEGER),
        a + COALESCE(b, 0) * (n + k), a + COALESCE(b, 0) * (n + k) - 1.96 * sd, a + COALESCE(b, 0) * (n + k) + 1.96 * sd
 FROM f, range(0, 2) t(k)
 """
+
+
+def revenue_restatement(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """How each sales month's net revenue grows and shrinks as late orders, late lines and returns arrive.
+
+    A line is known from the later of its first load and its order's load. Lines
+    are added up per sales month and month of knowledge; the running total then
+    works on these few rows.
+    """
+    lines = items.repartition("order_id").groupBy(*LINE_KEY).agg(F.min("loaded_at").alias("line_loaded"))
+    known = F.greatest("line_loaded", "order_loaded")
+    changes = (lines.join(orders.select("order_id", "order_date", F.col("loaded_at").alias("order_loaded")), "order_id")
+               .groupBy(year_month("order_date").alias("sales_month"), year_month(known).alias("known_month"))
+               .agg(F.coalesce(F.sum(line_amount()), F.lit(0)).alias("change")))
+    so_far = Window.partitionBy("sales_month").orderBy("known_month").rowsBetween(Window.unboundedPreceding, 0)
+    return changes.select("sales_month", "known_month", money("change", None).alias("change"),
+                          money(F.sum("change").over(so_far), None).alias("net_revenue"))
+
+
+REVENUE_RESTATEMENT_SQL = f"""
+WITH l AS (SELECT order_id, product_id, quantity, unit_price, discount, MIN(loaded_at) AS loaded_at
+           FROM order_items GROUP BY ALL),
+c AS (SELECT strftime(o.order_date, '%Y-%m') AS sales_month,
+             strftime(greatest(o.loaded_at, i.loaded_at), '%Y-%m') AS known_month,
+             COALESCE(SUM({amount_sql('i')}), 0) AS change
+      FROM l i JOIN shop_orders o ON o.order_id = i.order_id GROUP BY ALL)
+SELECT sales_month, known_month, CAST(change AS DOUBLE) AS change,
+       CAST(SUM(change) OVER (PARTITION BY sales_month ORDER BY known_month) AS DOUBLE) AS net_revenue
+FROM c
+"""

@@ -13,8 +13,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporia.operators import (audit, catalog, cleaning, contacts, insights, inventory, quality, recommend, reports,
-                               segments, timeseries)
+from emporia.operators import (audit, baskets, catalog, cleaning, contacts, customers, insights, inventory, quality,
+                               recommend, repeat_buyers, reports, segments, timeseries)
 from emporia.plans import stages
 from emporia.sources import sql, tables, workspace
 from emporia.sources.stages import read_stage, write_stage
@@ -425,3 +425,62 @@ def segment_distribution_by_country(spark: SparkSession, source: str) -> DataFra
 def repeat_purchase_interval(spark: SparkSession, source: str) -> DataFrame:
     t = TableSource(spark, source)
     return insights.repeat_purchase_interval(segments.rfm_segments(_metrics(t)), t.shop_orders)
+
+
+def invalid_rating_values(spark: SparkSession, source: str) -> DataFrame:
+    return cleaning.invalid_rating_values(TableSource(spark, source).reviews)
+
+
+def clean_products(spark: SparkSession, source: str) -> DataFrame:
+    """Save the clean product table for later stages and return it."""
+    t, out = TableSource(spark, source), workspace.fresh_dir(spark, "products")
+    write_stage(catalog.clean_products(t.products, t.supplier_catalog), out, "clean_products")
+    return read_stage(spark, out, "clean_products")
+
+
+def revenue_restatement(spark: SparkSession, source: str) -> DataFrame:
+    t = TableSource(spark, source)
+    return timeseries.revenue_restatement(t.order_items, t.shop_orders)
+
+
+# Customer histories.
+
+def attribute_orders(spark: SparkSession, source: str) -> DataFrame:
+    t = TableSource(spark, source)
+    return customers.attribute_orders(t.shop_orders, t.web_sessions, t.order_items)
+
+
+def cohort_retention(spark: SparkSession, source: str) -> DataFrame:
+    return customers.cohort_retention(_sales(TableSource(spark, source)))
+
+
+def customer_scorecard(spark: SparkSession, source: str) -> DataFrame:
+    t = TableSource(spark, source)
+    return customers.customer_scorecard(segments.rfm_segments(_metrics(t)), _sales(t), t.products, t.web_sessions,
+                                        t.reviews)
+
+
+def link_legacy_customers(spark: SparkSession, source: str) -> DataFrame:
+    return customers.link_legacy_customers(TableSource(spark, source).customers, _prepared_legacy(spark, source))
+
+
+def frequently_bought_together(spark: SparkSession, source: str) -> DataFrame:
+    return baskets.frequently_bought_together(_sales(TableSource(spark, source)))
+
+
+def _saved_predictions(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
+    t, out = TableSource(spark, source), workspace.fresh_dir(spark, "repeat_buyers")
+    write_stage(repeat_buyers.predict_repeat_buyers(t.shop_orders, t.order_items, t.web_sessions), out, "predictions")
+    predictions = read_stage(spark, out, "predictions")
+    write_stage(repeat_buyers.ranking_quality(predictions), out, "quality")
+    return predictions, read_stage(spark, out, "quality")
+
+
+def predict_repeat_buyers(spark: SparkSession, source: str) -> DataFrame:
+    """Predictions for every past buyer; their ranking quality is saved beside them."""
+    return _saved_predictions(spark, source)[0].select("customer_id", "probability", "bought_again")
+
+
+def repeat_buyer_quality(spark: SparkSession, source: str) -> DataFrame:
+    """How well the predictions rank repeat buyers, beside ranking by order count."""
+    return _saved_predictions(spark, source)[1]

@@ -83,8 +83,7 @@ def clean_stage(spark: SparkSession, tables: ShopTables, out_dir: str) -> DataFr
         outputs["legacy_customers"] = contacts.clean_legacy_customers(tables.legacy_customers)
     if tables.supplier_catalog is not None:
         outputs["supplier_catalog"] = tables.supplier_catalog
-        outputs["enriched_products"] = catalog.enrich_products(
-            cleaning.flag_price_outliers(tables.products), tables.supplier_catalog)
+        outputs["enriched_products"] = catalog.clean_products(tables.products, tables.supplier_catalog)
         outputs["supplier_only_skus"] = catalog.supplier_only_skus(tables.supplier_catalog, tables.products)
     _write_all(outputs, out_dir)
     return read_stage(spark, out_dir, "order_lines", ORDER_LINES)
