@@ -92,7 +92,8 @@ def repeated_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
 
     The last repetition of a document that a partial pass cuts holds only its
     first words. Documents that the mix leaves out, or that have no words, are
-    absent. `mix` comes from mix_sources over the same documents.
+    absent, and so are those without a doc_id; each doc_id must stand once. `mix`
+    comes from mix_sources over the same documents.
     """
     taken = mix.where("taken > 0").select("doc_id", "size", "taken")
     rows = docs.select("doc_id", F.struct("*").alias("doc")).join(taken, "doc_id").withColumn(
@@ -100,4 +101,5 @@ def repeated_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
     words = F.least("size", F.col("taken") - (F.col("repetition") - 1) * F.col("size"))
     pieces = F.regexp_extract_all("doc.text", F.lit(rf"{WORD}[\x20\x09-\x0D]*"), F.lit(0))
     text = F.when(words < F.col("size"), F.array_join(F.slice(pieces, 1, words.cast("int")), "")).otherwise(F.col("doc.text"))
-    return rows.withColumn("doc", F.col("doc").withField("text", text)).select("doc.*", "repetition")
+    doc = F.col("doc").withField("text", text).withField("repetition", F.col("repetition"))
+    return rows.select(doc.alias("doc")).select("doc.*")
