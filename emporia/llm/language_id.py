@@ -8,6 +8,7 @@ scores match how often it is right.
 
 from __future__ import annotations
 
+import random
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,6 +23,9 @@ BUCKET_BITS = 15
 BUCKETS = 1 << BUCKET_BITS
 LENGTHS = (1, 2, 3)
 UNKNOWN = "und"
+# First and last letters of scripts, and other characters, that texts in no language are drawn from.
+SCRIPTS = ["az", "az", "az", "az", "àÿ", "αω", "ая", "את", "ءي", "अह", "กฮ", "ぁん", "一龥", "가힣"]
+OTHER_CHARACTERS = ["0123456789", "0123456789abcdef", "#$%&*()=+-_/|<>[]{}~^.,:;!?"]
 
 
 @dataclass(frozen=True)
@@ -73,6 +77,16 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return powers / powers.sum(axis=-1, keepdims=True)
 
 
+def text_in_no_language(rng: random.Random) -> str:
+    """Words of random characters: an alphabet of its own from one script, digits or signs, and now and then a letter."""
+    pool = rng.choice([*SCRIPTS, *OTHER_CHARACTERS * 2])
+    if len(pool) == 2:
+        pool = [chr(k) for k in range(ord(pool[0]), ord(pool[1]) + 1)]
+    alphabet, longest = rng.choices(pool, k=rng.randrange(8, 80)), rng.choice([6, 10, 40])
+    words = ["".join(rng.choices(alphabet, k=rng.randrange(1, longest))) for _ in range(rng.choice([3, 20, 150]))]
+    return " ".join([*words, rng.choice("abcdefghijklmnopqrstuvwxyz")])
+
+
 def follow_the_leader(rows: list[tuple[np.ndarray, np.ndarray]], classes: np.ndarray, count: int, epochs: int = 4,
                       rate: float = 0.5, l1: float = 1e-4, l2: float = 1e-4) -> tuple[np.ndarray, np.ndarray]:
     """Weights and biases of `count` classes by FTRL-proximal over sparse rows of buckets and values."""
@@ -104,12 +118,16 @@ def _temperature(logits: np.ndarray, classes: np.ndarray) -> float:
     return float(choices[int(np.argmin(losses))])
 
 
-def fit_language_model(texts: DataFrame, sample_per_language: int = 500, seed: int = 0) -> LanguageModel:
+def fit_language_model(texts: DataFrame, sample_per_language: int = 500, seed: int = 0,
+                       with_unknown: bool = False) -> LanguageModel:
     """Fit a model on labelled texts (text, lang); rows with a null in either, or without a letter, are ignored.
 
     Document frequencies cover all texts. The regression is fitted on a seeded
     random sample of about `sample_per_language` texts of each language, drawn
-    on the executors, a fifth of which only sets the temperature.
+    on the executors, a fifth of which only sets the temperature. `with_unknown`
+    adds 'und' as a language, learned from random texts, about as many as a
+    language has in the sample; without it every text with a letter gets the
+    language it is least unlike.
     """
     usable = texts.where(F.col("lang").isNotNull() & has_letter("text")).select("text", "lang")
     counts = {r.lang: r["count"] for r in usable.groupBy("lang").count().collect()}
@@ -128,6 +146,15 @@ def fit_language_model(texts: DataFrame, sample_per_language: int = 500, seed: i
     languages = tuple(sorted(counts))
     classes = np.array([languages.index(x) for x in sample.lang])
     rows = [(np.asarray(b), np.asarray(s) * idf[b]) for b, s in zip(sample.buckets, sample.shares)]
+    if with_unknown:
+        rng = random.Random(seed)
+        drawn = [np.unique(ngram_buckets(text_in_no_language(rng)), return_counts=True)
+                 for _ in range(-(-len(rows) // len(languages)))]
+        rows += [(b, n / n.sum() * idf[b]) for b, n in drawn]
+        classes = np.append(classes, np.full(len(drawn), len(languages)))
+        languages += (UNKNOWN,)
+        order = np.random.default_rng(seed).permutation(len(rows))
+        rows, classes = [rows[k] for k in order], classes[order]
     aside = np.arange(len(rows)) % 5 == 4
     weights, bias = follow_the_leader([r for r, out in zip(rows, aside) if not out], classes[~aside], len(languages))
     temperature = 1.0
