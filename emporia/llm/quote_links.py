@@ -1,8 +1,9 @@
 """Rebuilding conversations from messages that quote each other.
 
-Lines that begin with > are quotes, one level for each >. Every quoted passage
-is normalized, hashed and looked up among the messages' own passages; the latest
-earlier message with that passage is the one that was answered. Following these
+Lines that begin with > are quotes, one level for each >. Every quoted passage,
+and each of its paragraphs and lines, is normalized, hashed and looked up among
+the messages' own passages; the latest earlier message with the longest part
+found is the one that was answered. Following these
 links gives each conversation its messages in reply order, without the quotes.
 """
 
@@ -52,32 +53,38 @@ def passage_hash(passage: str) -> int | None:
     return xxhash.xxh3_64_intdigest(" ".join(words).encode("utf-8", "surrogatepass")) - 2 ** 63 if words else None
 
 
+def passage_hashes(passage: str) -> dict[int, int]:
+    """The hashes of a passage, its paragraphs and its lines, each with its length without white space."""
+    parts = {passage, *re.split(r"\n\s*\n", passage), *passage.split("\n")}
+    return {h: len("".join(part.split())) for part in parts if (h := passage_hash(part)) is not None}
+
+
 def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Own text, hashes of own passages (all of it, its paragraphs and lines), and hashes and levels of quotes."""
+    """Own text, hashes of own passages, and hashes, levels and lengths of quotes; both whole and by paragraph and line."""
     for batch in batches:
         own, passages, quotes = [], [], []
         for text in batch.column(1).to_pylist():
             found = quote_levels(text or "")
             own.append(own_text(found))
-            parts = {own[-1], *re.split(r"\n\s*\n", own[-1]), *own[-1].split("\n")}
-            passages.append(sorted({h for part in parts if (h := passage_hash(part)) is not None}))
-            quotes.append([{"level": level, "passage": h} for level, passage in found
-                           if level and (h := passage_hash(passage)) is not None])
+            passages.append(sorted(passage_hashes(own[-1])))
+            quoted = {(level, h): size for level, passage in found if level for h, size in passage_hashes(passage).items()}
+            quotes.append([{"level": level, "passage": h, "size": size} for (level, h), size in quoted.items()])
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(own, pa.string()), pa.array(passages, pa.list_(pa.int64())),
-             pa.array(quotes, pa.list_(pa.struct([("level", pa.int32()), ("passage", pa.int64())])))],
+             pa.array(quotes, pa.list_(pa.struct([("level", pa.int32()), ("passage", pa.int64()),
+                                                         ("size", pa.int32())])))],
             names=["id", "own", "passages", "quotes"])
 
 
 def _latest_earlier(quotes: DataFrame, originals: DataFrame) -> DataFrame:
-    """Add to quotes (passage, id, level) the largest smaller id of an original (passage, id) with that passage.
+    """Add to quotes (passage, id, level, size) the largest smaller id of an original (passage, id) with that passage.
 
     Ids are cut into spans; a passage is ordered within one span at a time, and
     across spans by one row for each span, so that a passage of very many
     messages is spread over many tasks.
     """
     rows = quotes.withColumn("original", F.lit(None).cast("long")).unionByName(
-        originals.withColumns({"level": F.lit(None).cast("int"), "original": F.col("id")}))
+        originals.withColumns({"level": F.lit(None).cast("int"), "size": F.lit(None).cast("int"), "original": F.col("id")}))
     rows = rows.withColumn("span", F.floor(F.col("id") / SPAN))
     until = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
     spans = (rows.groupBy("passage", "span").agg(F.max("original").alias("last")).withColumn(
@@ -85,7 +92,7 @@ def _latest_earlier(quotes: DataFrame, originals: DataFrame) -> DataFrame:
     inside = F.max("original").over(Window.partitionBy("passage", "span").orderBy("id").rangeBetween(
         Window.unboundedPreceding, -1))
     return (rows.withColumn("inside", inside).where("level IS NOT NULL").join(spans, ["passage", "span"])
-            .select("id", "level", F.coalesce("inside", "before").alias("original")))
+            .select("id", "level", "size", F.coalesce("inside", "before").alias("original")))
 
 
 def linked_conversations(messages: DataFrame, id_col: str = "message_id", text_col: str = "text") -> DataFrame:
@@ -95,7 +102,8 @@ def linked_conversations(messages: DataFrame, id_col: str = "message_id", text_c
     answered message, null if none is found), conversation_id (the first message
     that links lead back to), depth (number of links to it, which orders the
     conversation) and text without quotes, empty for null. A message with several
-    quotes answers the one of the lowest level, the latest if there are more.
+    quotes answers one of the lowest level: the one with the longest passage,
+    paragraph or line that an earlier message holds, the latest if there are more.
     Quotes of unknown messages are dropped from the text but link nothing. Rows
     that repeat an id count once; rows without an id are left out; other columns
     are ignored.
@@ -103,11 +111,11 @@ def linked_conversations(messages: DataFrame, id_col: str = "message_id", text_c
     rows = messages.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"),
                                                             F.col(text_col).alias("text"))
     parsed = saved(rows.groupBy("id").agg(F.max("text").alias("text")).mapInArrow(
-        _parsed, "id long, own string, passages array<long>, quotes array<struct<level: int, passage: long>>"), "parsed")
-    quotes = parsed.select("id", F.explode("quotes").alias("q")).select("id", "q.level", "q.passage")
+        _parsed, "id long, own string, passages array<long>, quotes array<struct<level: int, passage: long, size: int>>"), "parsed")
+    quotes = parsed.select("id", F.explode("quotes").alias("q")).select("id", "q.level", "q.passage", "q.size")
     originals = parsed.select("id", F.explode("passages").alias("passage"))
     parents = (_latest_earlier(quotes, originals).where("original IS NOT NULL")
-               .groupBy("id").agg(F.max_by("original", F.struct(-F.col("level"), "original")).alias("parent")))
+               .groupBy("id").agg(F.max_by("original", F.struct(-F.col("level"), "size", "original")).alias("parent")))
     # Each round doubles the distance that open messages look back; those that see a start are settled and rest.
     answers = saved(parsed.select("id").join(parents, "id", "left").select(
         "id", F.col("parent").alias("parent_id"), F.coalesce("parent", "id").alias("root"),

@@ -26,6 +26,15 @@ def test_conversations(spark):
     assert texts[3] == "Fine." and texts[200_000] == "?" and texts[200_001] == ""
 
 
+def test_trimmed_quotes(spark):
+    messages = {1: "We meet on Monday.\nBring the plans to the office.\nLunch is at noon.", 2: "Lunch is at noon.",
+                3: "Ok\n> We meet on Monday.\n> Bring the plans to the office.", 4: "First part\nof it.\n\nSecond part.\n\nThird part.",
+                5: "Yes\n> First part\n> of it.\n>\n> Second part.", 6: "Good\n> Bring the plans to the office.\n> Lunch is at noon."}
+    table = spark.createDataFrame(list(messages.items()), "message_id long, text string")
+    assert {r.message_id: r.parent_id for r in linked_conversations(table).collect()} == {
+        1: None, 2: None, 3: 1, 4: None, 5: 4, 6: 1}
+
+
 def test_long_chain_and_empty_table(spark):
     rows = [(k, f"word{k}" + (f"\n> word{k - 1}" if k > 3 else "")) for k in range(3, 40)]
     table = spark.createDataFrame(rows, "message_id long, text string")
