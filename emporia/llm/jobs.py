@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporia.llm import (decontamination, embedding_links, language_id, main_text, mixing, ngram_join, secret_scan,
-                         url_filter)
+from emporia.llm import (decontamination, embedding_links, language_id, main_text, mixing, ngram_join, quality_rules,
+                         secret_scan, url_filter)
 from emporia.llm.storage import read_table
 
 
@@ -61,3 +61,8 @@ def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Embeddings grouped by links of cosine 0.95 or more."""
     return embedding_links.near_duplicate_vectors(read_table(spark, folder, "embeddings"))
+
+
+def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures of every document's text, and whether it passes the quality rules."""
+    return quality_rules.judge_quality(read_table(spark, folder, "documents"))
