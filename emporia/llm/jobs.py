@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporia.llm import (decontamination, embedding_links, language_id, main_text, mixing, ngram_join, quality_rules,
-                         secret_scan, url_filter)
+                         secret_scan, url_filter, vector_codes)
 from emporia.llm.storage import read_table
 
 
@@ -66,3 +68,12 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Measures of every document's text, and whether it passes the quality rules."""
     return quality_rules.judge_quality(read_table(spark, folder, "documents"))
+
+
+def compress_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """A sixteen-byte code for every embedding, with its error, that of its label and a digest of the codebooks."""
+    codes, books = vector_codes.compress_vectors(read_table(spark, folder, "embeddings"), keep=("label",))
+    of_label = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return codes.join(of_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))

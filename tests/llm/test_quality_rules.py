@@ -41,7 +41,7 @@ def test_measures_match_plain_python(spark):
 @pytest.mark.parametrize("rule, text", [
     ("symbols", " ".join(f"{w}$" for w in PROSE.split())), ("word_length", " ".join("abcdefghijklmnop" + w for w in PROSE.split())),
     ("repeated_lines", "\n".join([*["well"] * 4, *(f"line {k}" for k in range(5))])),
-    ("few_letters", " ".join(f"{k}{k + 7}51x" for k in range(40))), ("capitals", PROSE.upper().translate({k: None for k in range(48, 58)})),
+    ("few_letters", " ".join(f"{k}{k + 7}51x" for k in range(40))), ("capitals", PROSE.upper()),
     ("stacked_marks", " ".join(f"{w}!!" for w in PROSE.split())), ("cut_lines", "\n".join(f"{w} goes on..." for w in PROSE.split())),
     ("list_items", "\n".join(f"- {w} item" for w in PROSE.split())), ("placeholder", PROSE + " Lorem Ipsum dolor")])
 def test_each_rule_rejects(spark, rule, text):
