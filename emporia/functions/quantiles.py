@@ -1,21 +1,24 @@
-"""Quantiles of a column, exact or approximate, without one giant buffer.
+"""Quantiles of columns, exact or approximate, in a fixed number of passes for any number of columns.
 
-Exact quantiles count the rows of each distinct value, deal these counts into
-buckets by value, and look for the wanted ranks only in the buckets that hold
-them. Equal values are one row however many there are, and the path is the same
-for every size. Edges are interpolated linearly between order statistics. Only
-bucket totals and the values at the wanted ranks reach the driver.
+Exact quantiles start from a sketch of every column, taken in one pass. It gives
+a narrow range of values around each wanted rank. A second pass over (column,
+value) rows counts the rows between these ranges, and the rows of each distinct
+value inside them, so only values near the wanted ranks are ever shuffled. Edges
+are interpolated linearly between order statistics. Only the sketches' values and
+those at the wanted ranks reach the driver.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from emporia.functions.ranking import value_bucket
+# A sketch misses a rank by at most the number of rows divided by this.
+ACCURACY = 20_000
 
 
 def quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float], *, exact: bool = True,
@@ -29,34 +32,61 @@ def quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float], *,
     probs = [float(p) for p in probs]
     values = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
     if exact:
-        return {c: _exact(values, c, probs) for c in columns}
+        return _exact(values, columns, probs)
     accuracy = max(1, math.ceil(1.0 / relative_error))
     row = values.agg(*[F.percentile_approx(c, probs, accuracy).alias(c) for c in columns]).first()
     return {c: (list(row[c]) if row[c] is not None else [None] * len(probs)) for c in columns}
 
 
-def _exact(values: DataFrame, column: str, probs: list[float]) -> list[float | None]:
-    counts = (values.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value"))
-              .agg(F.count(F.lit(1)).alias("n")).persist())
-    try:
-        bucketed = counts.withColumn("bucket", value_bucket(counts, "value"))
-        before, total = {}, 0
-        for row in bucketed.groupBy("bucket").agg(F.sum("n").alias("n")).orderBy("bucket").collect():
-            before[row.bucket] = total
-            total += row.n
-        if not total:
-            return [None] * len(probs)
-        positions = [(total - 1) * p for p in probs]
-        ranks = sorted({r for h in positions for r in (math.floor(h), math.ceil(h))})
-        holds = {r: max(b for b, first in before.items() if first <= r) for r in ranks}
-        offset = F.create_map(*[F.lit(x) for b in set(holds.values()) for x in (b, before[b])])
-        upper = (F.sum("n").over(Window.partitionBy("bucket").orderBy("value"))
-                 + F.element_at(offset, F.col("bucket")))
-        found = (bucketed.where(F.col("bucket").isin(*set(holds.values()))).withColumn("upper", upper)
-                 .withColumn("rank", F.explode(F.filter(F.array(*map(F.lit, ranks)), lambda r: (
-                     (r < F.col("upper")) & (r >= F.col("upper") - F.col("n"))))))
-                 .select("rank", "value").collect())
-        at = {r["rank"]: r["value"] for r in found}
-        return [at[math.floor(h)] + (h - math.floor(h)) * (at[math.ceil(h)] - at[math.floor(h)]) for h in positions]
-    finally:
-        counts.unpersist()
+def _ranges(edges: Sequence[float]) -> list[tuple[float, float]]:
+    """Merge overlapping ranges, given as their ends in turn, in order."""
+    merged = []
+    for low, high in sorted(zip(edges[::2], edges[1::2])):
+        if merged and low <= merged[-1][1]:
+            merged[-1] = (merged[-1][0], max(high, merged[-1][1]))
+        else:
+            merged.append((low, high))
+    return merged
+
+
+def _placed(column: str, ranges: Sequence[tuple[float, float]]) -> Column:
+    """The place of a value among the ranges, odd inside one, and the value itself if it is inside."""
+    value = F.col(column)
+    place = reduce(Column.__add__, [(value >= low).cast("int") + (value > high).cast("int") for low, high in ranges])
+    return F.struct(F.lit(column).alias("column"), place.alias("place"), F.when(place % 2 == 1, value).alias("value"))
+
+
+def _at_ranks(values: DataFrame, ranges: dict[str, list], ranks: dict[str, list[int]]) -> list[Row]:
+    """The values at the wanted ranks of each column, null where the ranges miss a rank."""
+    wanted = F.create_map(*[x for c in ranks for x in (F.lit(c), F.array(*map(F.lit, ranks[c])))])[F.col("column")]
+    counts = (values.select(F.explode(F.array(*[_placed(c, ranges[c]) for c in ranks])).alias("at")).where("at.place IS NOT NULL")
+              .groupBy("at.column", "at.place", "at.value").agg(F.count("*").alias("n")))
+    upper = F.sum("n").over(Window.partitionBy("column").orderBy("place", "value"))
+    return (counts.withColumn("upper", upper)
+            .select("column", "value", F.explode(F.filter(wanted, lambda rank: (
+                (rank < F.col("upper")) & (rank >= F.col("upper") - F.col("n"))))).alias("rank")).collect())
+
+
+def _exact(values: DataFrame, columns: Sequence[str], probs: list[float]) -> dict[str, list[float | None]]:
+    margin = 4 / ACCURACY
+    while True:
+        grid = [min(1.0, max(0.0, p + side)) for p in probs for side in (-margin, margin)]
+        row = values.agg(*[F.struct(F.count(c).alias("n"), F.percentile_approx(c, grid, ACCURACY).alias("edges")).alias(c)
+                           for c in columns]).first()
+        sizes = {c: row[c].n for c in columns if row[c].n}
+        if not sizes:
+            return {c: [None] * len(probs) for c in columns}
+        # Few rows fit one range, from the smallest to the largest value.
+        ranges = {c: [(-math.inf, math.nan)] if n * margin < 4 else _ranges(row[c].edges) for c, n in sizes.items()}
+        positions = {c: [(n - 1) * p for p in probs] for c, n in sizes.items()}
+        ranks = {c: sorted({r for h in positions[c] for r in (math.floor(h), math.ceil(h))}) for c in sizes}
+        at = {(r["column"], r["rank"]): r["value"] for r in _at_ranks(values, ranges, ranks)}
+        if None not in at.values():
+            break
+        margin *= 8
+
+    def edge(c: str, h: float) -> float:
+        low, high = at[c, math.floor(h)], at[c, math.ceil(h)]
+        return low + (h - math.floor(h)) * (high - low) if low != high else low
+
+    return {c: [edge(c, h) for h in positions[c]] if c in sizes else [None] * len(probs) for c in columns}

@@ -33,3 +33,21 @@ def test_approximate_rank_error_is_bounded(values):
 def test_empty_column_gives_none(spark):
     df = spark.createDataFrame([(None,), (None,)], "x double")
     assert quantiles(df, ["x"], [0.5])["x"] == [None]
+
+
+def test_several_columns_at_once_match_numpy(spark):
+    """Enough rows for narrow ranges, with a hot value, a column without values, one constant and one of few rows."""
+    wide = spark.range(120_000).selectExpr(
+        "CASE WHEN id % 3 = 0 THEN 5D ELSE (xxhash64(id) % 1000000) / 7D END AS hot", "exp(id % 4001 / 100D) AS steep",
+        "CAST(NULL AS double) AS empty", "1 AS same", "CASE WHEN id % 40000 = 1 THEN id END AS few").repartition(6)
+    frame = wide.toPandas()
+    got = quantiles(wide, wide.columns, PROBS)
+    assert got.pop("empty") == [None] * len(PROBS)
+    for column, edges in got.items():
+        assert np.allclose(edges, np.quantile(frame[column].dropna(), PROBS), rtol=1e-12, atol=1e-9), column
+
+
+def test_exact_whatever_the_sketch_says(spark, monkeypatch):
+    monkeypatch.setattr("emporia.functions.quantiles.ACCURACY", 10)
+    df = spark.range(5000).selectExpr("CAST(xxhash64(id) % 100000 AS double) AS x")
+    assert np.allclose(quantiles(df, ["x"], PROBS)["x"], np.quantile(df.toPandas().x, PROBS), rtol=0, atol=1e-9)
