@@ -74,7 +74,7 @@ def returns_impact(lines: DataFrame) -> DataFrame:
     """Gross revenue, net revenue and (gross - net) / gross over deduplicated lines."""
     amount = line_amount()
     agg = lines.agg(
-        F.sum(F.when(F.col("quantity") > 0, amount)).alias("gross"),
+        F.coalesce(F.sum(F.when(F.col("quantity") > 0, amount)), F.lit(0)).alias("gross"),
         F.sum(F.when(F.col("quantity") < 0, amount)).alias("ret"),
     )
     net = F.col("gross") + F.coalesce(F.col("ret"), F.lit(0))
@@ -85,7 +85,8 @@ def returns_impact(lines: DataFrame) -> DataFrame:
 
 RETURNS_IMPACT_SQL = f"""
 WITH l AS ({_LINES}),
-g AS (SELECT SUM(amount) FILTER (WHERE quantity > 0) AS gross, SUM(amount) FILTER (WHERE quantity < 0) AS ret FROM l)
+g AS (SELECT COALESCE(SUM(amount) FILTER (WHERE quantity > 0), 0) AS gross,
+             SUM(amount) FILTER (WHERE quantity < 0) AS ret FROM l)
 SELECT CAST(gross AS DOUBLE) AS gross_revenue, CAST(gross + COALESCE(ret, 0) AS DOUBLE) AS net_revenue,
        CASE WHEN gross <> 0 THEN CAST(-COALESCE(ret, 0) AS DOUBLE) / CAST(gross AS DOUBLE) END AS overstatement
 FROM g

@@ -1,19 +1,17 @@
 """Popular products, the customer-product purchase matrix, cosine similarity and recommendations.
 
-Similarity and scoring are matrix products over the k popular products. The
-purchase matrix is shuffled once by customer and sorted within partitions;
-each task then turns whole customers into dense rows of k columns and
-multiplies with numpy, in blocks of bounded size for any k. A task emits at
-most k x k partial dot products (for similarity) or n rows per customer and
-block (for recommendations), never the pairs of products inside a customer's
-basket, so a customer who bought everything costs no more than any other.
+Similarity and scoring are block matrix products. The purchase matrix is cut into
+blocks of whole customers, and the products into runs of columns; a task
+multiplies one block by one run with numpy, in pieces of bounded size for any
+number of products. It emits partial dot products (for similarity) or n rows per
+customer and run (for recommendations), never the pairs of products inside a
+customer's basket, so a customer who bought everything costs no more than any
+other. Similarities travel to the customers' blocks through a shuffle, not
+through the driver.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -23,6 +21,8 @@ from emporia.operators.timeseries import _SALES
 
 # Values of the largest dense block that a task holds; more products are multiplied in more blocks.
 BLOCK_VALUES = 4_000_000
+# Rows of the purchase matrix in a block of customers.
+ROWS_PER_BLOCK = 50_000
 
 
 def popular_products(sales: DataFrame, k: int = 80) -> DataFrame:
@@ -59,93 +59,60 @@ FROM s WHERE product_id IN (SELECT product_id FROM p) GROUP BY customer_id, prod
 """
 
 
-def _dense_blocks(ids: np.ndarray):
-    """A reader of batches sorted by customer: customers with their dense rows over the products `ids`.
-
-    No customer is split between blocks, and a block holds at most BLOCK_VALUES
-    values. It is a closure, so executors need not import this package.
-    """
-    height = max(1, BLOCK_VALUES // max(1, len(ids)))
-
-    def whole_customers(batches):
-        carry = None
-        for pdf in batches:
-            if carry is not None and len(carry):
-                pdf = pd.concat([carry, pdf], ignore_index=True)
-            if not len(pdf):
-                continue
-            last = pdf["customer_id"].iloc[-1]
-            tail = pdf["customer_id"].to_numpy() == last
-            carry = pdf[tail]
-            if (~tail).any():
-                yield pdf[~tail]
-        if carry is not None and len(carry):
-            yield carry
-
-    def blocks(batches):
-        for rows in whole_customers(batches):
-            customers, row = np.unique(rows["customer_id"].to_numpy(), return_inverse=True)
-            column = np.searchsorted(ids, rows["product_id"].to_numpy())
-            quantity = rows["quantity"].to_numpy(dtype=np.float64)
-            for first in range(0, len(customers), height):
-                here = (row >= first) & (row < first + height)
-                x = np.zeros((len(customers[first:first + height]), len(ids)))
-                np.add.at(x, (row[here] - first, column[here]), quantity[here])
-                yield customers[first:first + height], x
-
-    return blocks
-
-
-def _matrix_products(matrix: DataFrame) -> np.ndarray:
-    """The matrix's product ids in order: the k of the popular list it was built from."""
-    rows = matrix.select("product_id").distinct().collect()
-    return np.sort(np.array([r["product_id"] for r in rows], dtype=np.int64))
+def _indexed(matrix: DataFrame) -> tuple[DataFrame, DataFrame, int, int]:
+    """The matrix with a dense `place` for each product, the products' places, and the numbers of products and of customer blocks."""
+    products = matrix.select("product_id").distinct().withColumn(
+        "place", (F.row_number().over(Window.orderBy("product_id")) - 1).cast("long"))
+    size = matrix.agg(F.count_distinct("product_id").alias("products"), F.count("*").alias("rows")).first()
+    return matrix.join(products, "product_id"), products, size["products"], 1 + size["rows"] // ROWS_PER_BLOCK
 
 
-def _column_blocks(ids: np.ndarray) -> list[slice]:
-    """The products in runs, each so short that its products x all products fit one block."""
-    width = max(1, BLOCK_VALUES // max(1, len(ids)))
-    return [slice(first, first + width) for first in range(0, max(1, len(ids)), width)]
+def _cells(indexed: DataFrame, blocks: int, runs: int) -> DataFrame:
+    """Rows of the matrix by block of whole customers, once for each run of product columns."""
+    return indexed.select("customer_id", "place", F.col("quantity").cast("double").alias("quantity"),
+                          F.pmod(F.xxhash64("customer_id"), F.lit(blocks)).alias("block"),
+                          F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run"))
 
 
-def _by_customer(matrix: DataFrame) -> DataFrame:
-    return matrix.select("customer_id", "product_id", "quantity").repartition("customer_id") \
-        .sortWithinPartitions("customer_id")
+def _run_width(products: int) -> int:
+    """The number of product columns in a run, so that all products x one run fit BLOCK_VALUES."""
+    return max(1, BLOCK_VALUES // max(1, products))
 
 
 def product_similarity(matrix: DataFrame) -> DataFrame:
     """Cosine between products' customer vectors, for ordered pairs with a common customer.
 
-    Each task accumulates the products' dot products over its customers, for one
-    run of product columns at a time; partial sums are added by a small
-    aggregate. The diagonal gives the squared vector lengths. Quantities are
+    A task multiplies one block of customers by one run of product columns, over
+    only the products that these customers bought; partial dot products are added
+    by an aggregate. The diagonal gives the squared vector lengths. Quantities are
     integers, so the dot products are exact in double precision.
     """
-    ids = _matrix_products(matrix)
-    dense = _dense_blocks(ids)
-
-    def dot_products(columns: slice):
-        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            dots = np.zeros((len(ids), len(ids[columns])))
-            for _, x in dense(batches):
-                dots += x.T @ x[:, columns]
-            a, b = np.nonzero(dots)
-            yield pd.DataFrame({"product_a": ids[a], "product_b": ids[columns][b], "dot": dots[a, b]})
-        return run
-
-    rows = _by_customer(matrix)
-    dots = reduce(DataFrame.union, [rows.mapInPandas(dot_products(c), "product_a long, product_b long, dot double")
-                                    for c in _column_blocks(ids)])
-    dots = dots.groupBy("product_a", "product_b").agg(F.sum("dot").alias("dot"))
-    norms = dots.where(F.col("product_a") == F.col("product_b")).select(
-        F.col("product_a").alias("p"), F.sqrt("dot").alias("norm"))
-    pairs = dots.where(F.col("product_a") != F.col("product_b"))
-    na, nb = norms.alias("na"), norms.alias("nb")
-    return (
-        pairs.join(F.broadcast(na), F.col("product_a") == F.col("na.p"))
-        .join(F.broadcast(nb), F.col("product_b") == F.col("nb.p"))
-        .select("product_a", "product_b", (F.col("dot") / (F.col("na.norm") * F.col("nb.norm"))).alias("cosine"))
-    )
+    indexed, products, count, blocks = _indexed(matrix)
+    width, limit = _run_width(count), BLOCK_VALUES
+
+    def dot_products(rows: pd.DataFrame) -> pd.DataFrame:
+        run = rows["run"].iloc[0]
+        buyers = rows["customer_id"][rows["place"] // width == run]
+        rows = rows[rows["customer_id"].isin(buyers)]
+        used, column = np.unique(rows["place"].to_numpy(), return_inverse=True)
+        who, row = np.unique(rows["customer_id"].to_numpy(), return_inverse=True)
+        mine, quantity = np.flatnonzero(used // width == run), rows["quantity"].to_numpy()
+        dots, height = np.zeros((len(used), len(mine))), max(1, limit // max(1, len(used)))
+        for first in range(0, len(who), height):
+            here = (row >= first) & (row < first + height)
+            x = np.zeros((len(who[first:first + height]), len(used)))
+            np.add.at(x, (row[here] - first, column[here]), quantity[here])
+            dots += x.T @ x[:, mine]
+        a, b = np.nonzero(dots)
+        return pd.DataFrame({"a": used[a], "b": used[mine][b], "dot": dots[a, b]})
+
+    dots = (_cells(indexed, blocks, -(-count // width) or 1).groupBy("block", "run")
+            .applyInPandas(dot_products, "a long, b long, dot double").groupBy("a", "b").agg(F.sum("dot").alias("dot")))
+    norms = dots.where("a = b").select(F.col("a").alias("place"), F.sqrt("dot").alias("norm")).join(products, "place")
+    na, nb = (norms.select(F.col("place").alias(side), F.col("product_id").alias(f"product_{side}"),
+                           F.col("norm").alias(f"norm_{side}")) for side in "ab")
+    return dots.where("a <> b").join(na, "a").join(nb, "b").select(
+        "product_a", "product_b", (F.col("dot") / (F.col("norm_a") * F.col("norm_b"))).alias("cosine"))
 
 
 PRODUCT_SIMILARITY_SQL = f"""
@@ -162,47 +129,54 @@ def recommend_products(matrix: DataFrame, similarity: DataFrame, n: int = 3,
                        customers: DataFrame | None = None) -> DataFrame:
     """Up to n unowned popular products per customer, by summed similarity x owned quantity.
 
-    Tasks multiply blocks of customers with the similarities of one run of
-    products at a time, leave out owned products, keep positive scores rounded
-    to 9 places and pass on each customer's n best; the best of all runs are
-    ranked at the end, ties by product id. The k x k similarities pass through
-    the driver, one run after another. Every customer in the matrix is scored
-    unless `customers` (a frame with a customer_id column) restricts the run.
+    Each block of customers meets each run of similarity columns in one task,
+    which leaves out owned products, keeps positive scores rounded to 9 places and
+    passes on each customer's n best; the best of all runs are ranked at the end,
+    ties by product id. Every customer in the matrix is scored unless `customers`
+    (a frame with a customer_id column) restricts the run.
     """
-    scored = matrix if customers is None else matrix.join(
-        customers.select("customer_id").distinct(), "customer_id", "left_semi")
-    ids = _matrix_products(matrix)
-    dense = _dense_blocks(ids)
-
-    def similarities(columns: slice) -> np.ndarray:
-        candidates = ids[columns]
-        block = np.zeros((len(ids), len(candidates)))
-        if len(candidates):
-            found = similarity.where(F.col("product_b").between(int(candidates[0]), int(candidates[-1]))).toPandas()
-            found = found[found.product_a.isin(ids) & found.product_b.isin(candidates)]
-            block[np.searchsorted(ids, found.product_a), np.searchsorted(candidates, found.product_b)] = found.cosine
-        return block
-
-    def best(columns: slice):
-        candidates, weights = ids[columns], similarities(columns)
-
-        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for who, x in dense(batches):
-                scores = np.round(x @ weights, 9)
-                row, column = np.nonzero((scores > 0) & (x[:, columns] <= 0))
-                order = np.lexsort((column, -scores[row, column], row))
-                row, column = row[order], column[order]
-                top = np.arange(len(row)) - np.searchsorted(row, row) < n
-                row, column = row[top], column[top]
-                yield pd.DataFrame({"customer_id": who[row], "product_id": candidates[column],
-                                    "score": scores[row, column]})
-        return run
-
-    rows = _by_customer(scored)
-    found = reduce(DataFrame.union, [rows.mapInPandas(best(c), "customer_id long, product_id long, score double")
-                                     for c in _column_blocks(ids)])
-    order = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
-    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+    indexed, products, count, blocks = _indexed(matrix)
+    if customers is not None:
+        indexed = indexed.join(customers.select("customer_id").distinct(), "customer_id", "left_semi")
+    width, limit = _run_width(count), BLOCK_VALUES
+    pa, pb = (products.select(F.col("product_id").alias(f"product_{side}"), F.col("place").alias(side)) for side in "ab")
+    weights = (
+        similarity.join(pa, "product_a").join(pb, "product_b")
+        .groupBy(F.floor(F.col("b") / width).cast("int").alias("run")).agg(F.collect_list(F.struct("a", "b", "cosine")).alias("w"))
+        .select("run", "w.a", "w.b", "w.cosine", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block")))
+
+    def best(rows: pd.DataFrame, run: pd.DataFrame) -> pd.DataFrame:
+        found = [pd.DataFrame({"customer_id": np.empty(0, np.int64), "place": np.empty(0, np.int64), "score": np.empty(0)})]
+        if len(rows) and len(run):
+            start = run["run"].iloc[0] * width
+            a, b, cosine = (np.asarray(run[c].iloc[0]) for c in ("a", "b", "cosine"))
+            owned = rows[(rows["place"] // width == run["run"].iloc[0]) & (rows["quantity"] > 0)]
+            rows = rows[rows["place"].isin(a)]
+            used, column = np.unique(rows["place"].to_numpy(), return_inverse=True)
+            who, row = np.unique(rows["customer_id"].to_numpy(), return_inverse=True)
+            owned, quantity = owned[owned["customer_id"].isin(who)], rows["quantity"].to_numpy()
+            owner, item = np.searchsorted(who, owned["customer_id"]), owned["place"].to_numpy() - start
+            known, w = np.isin(a, used), np.zeros((len(used), width))
+            w[np.searchsorted(used, a[known]), b[known] - start] = cosine[known]
+            height = max(1, limit // max(1, len(used), width))
+            for first in range(0, len(who), height):
+                here, theirs = ((k >= first) & (k < first + height) for k in (row, owner))
+                x = np.zeros((len(who[first:first + height]), len(used)))
+                np.add.at(x, (row[here] - first, column[here]), quantity[here])
+                scores = np.round(x @ w, 9)
+                scores[owner[theirs] - first, item[theirs]] = 0
+                r, c = np.nonzero(scores > 0)
+                order = np.lexsort((c, -scores[r, c], r))
+                r, c = r[order], c[order]
+                top = np.arange(len(r)) - np.searchsorted(r, r) < n
+                r, c = r[top], c[top]
+                found.append(pd.DataFrame({"customer_id": who[first + r], "place": start + c, "score": scores[r, c]}))
+        return pd.concat(found)
+
+    found = (_cells(indexed, blocks, -(-count // width) or 1).groupBy("block", "run").cogroup(weights.groupBy("block", "run"))
+             .applyInPandas(best, "customer_id long, place long, score double"))
+    order = Window.partitionBy("customer_id").orderBy(F.desc("score"), "place")
+    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n).join(products, "place")
             .select("customer_id", "rank", "product_id", "score"))
 
 

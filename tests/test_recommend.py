@@ -1,5 +1,8 @@
 """Similarity and recommendations do not depend on how many blocks the products are multiplied in."""
 
+import math
+from collections import defaultdict
+
 import pytest
 
 from emporia.operators import recommend
@@ -27,3 +30,31 @@ def test_empty_matrix_recommends_nothing(spark):
     matrix = _matrix(spark).limit(0)
     similarity = recommend.product_similarity(matrix)
     assert rows_of(similarity) == [] and rows_of(recommend.recommend_products(matrix, similarity)) == []
+
+
+def test_very_many_products_match_plain_sums(spark):
+    """Twenty thousand products, one customer who bought a tenth of them, in several blocks and runs."""
+    bought = {c: {(c * 7919 + j * j * 31) % 20_000: 1 + (c + j) % 3 for j in range(6)} for c in range(400)}
+    bought[400] = {p: 1 for p in range(0, 20_000, 10)}
+    bought |= {500 + p: {p: 2} for p in range(20_000)}
+    rows = [(c, p, q) for c, basket in bought.items() for p, q in basket.items()]
+    matrix = spark.createDataFrame(rows, "customer_id bigint, product_id bigint, quantity bigint")
+    asked = spark.createDataFrame([(c,) for c in range(40)], "customer_id bigint")
+    owners, length = defaultdict(dict), defaultdict(int)
+    for c, p, q in rows:
+        owners[p][c] = q
+        length[p] += q * q
+    expected = []
+    for c in range(40):
+        scores = defaultdict(float)
+        for p, q in bought[c].items():
+            dots = defaultdict(int)
+            for other, units in owners[p].items():
+                for b, more in bought[other].items():
+                    dots[b] += units * more
+            for b in dots.keys() - bought[c].keys():
+                scores[b] += q * dots[b] / math.sqrt(length[p] * length[b])
+        ranked = sorted((-round(s, 9), p) for p, s in scores.items())[:3]
+        expected += [(c, rank + 1, p, -s) for rank, (s, p) in enumerate(ranked)]
+    similarity = recommend.product_similarity(matrix)
+    assert_rows_equal(rows_of(recommend.recommend_products(matrix, similarity, customers=asked)), expected)

@@ -2,9 +2,9 @@ import datetime as dt
 
 import pytest
 
-from emporia.operators import reports, timeseries
+from emporia.operators import insights, reports, timeseries
 from emporia.plans import jobs
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, rows_of
 
 CASES = [
     ("category_revenue", reports.CATEGORY_REVENUE_SQL),
@@ -80,3 +80,13 @@ def test_day_with_only_null_amounts_counts_as_zero(spark):
                                   "order_date timestamp_ntz, quantity int, unit_price double, discount double")
     got = timeseries.daily_revenue_rolling(sales, window=2).collect()
     assert [(r.revenue, r.rolling_mean) for r in got] == [(10.0, None), (0.0, 5.0)]
+
+
+def test_lines_without_an_amount_add_nothing(spark):
+    orders = spark.createDataFrame([(k, dt.datetime(2024, k, 5)) for k in (1, 2, 3)], "order_id bigint, order_date timestamp_ntz")
+    items = spark.createDataFrame([(1, 1, 2, 5.0, 0.0), (2, 1, 1, 5.0, None), (3, 1, 1, 4.0, 0.5), (3, 1, -1, 9.0, 0.0)],
+                                  "order_id bigint, product_id bigint, quantity int, unit_price double, discount double")
+    assert rows_of(reports.monthly_revenue_trend(orders, items)) == [
+        ("2024-03", 2.0, 0.0, 2.0, 12.0), ("2024-02", 0.0, 10.0, -10.0, 10.0), ("2024-01", 10.0, None, None, 10.0)]
+    assert rows_of(insights.returns_impact(items)) == [(12.0, 3.0, 0.75)]
+    assert rows_of(insights.returns_impact(items.where("quantity < 0"))) == [(0.0, -9.0, None)]
