@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emporia.llm.joins import join_frequent
 from emporia.llm.mixing import WORD
 from emporia.llm.storage import saved
 from emporia.sources.workspace import fresh_dir
@@ -23,8 +24,6 @@ from emporia.sources.workspace import fresh_dir
 # Conversations longer than this leave turns that they share with no other conversation out of the peeling.
 LONG = 64
 IDS_PER_PIECE = 10_000
-# No more nodes than this can have more than the same fraction of all children, so a table of them stays small.
-BUSIEST = 10_000
 FIGURES = ["conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens"]
 
 
@@ -83,18 +82,6 @@ def _merged(rows: DataFrame) -> DataFrame:
         .withColumn("saved_tokens", F.col("saved_tokens") + (F.col("n_convs") - 1) * words))
 
 
-def _with_parents(nodes: DataFrame) -> DataFrame:
-    """Add parent_conv_id. Parents with very many children are few, and go to the children instead of meeting them."""
-    limit = max(1_000, nodes.count() // BUSIEST)
-    parents = nodes.where("n_children > 0").select(F.col("node").alias("above"), F.col("conv_id").alias("parent_conv_id"), "n_children")
-    busy = F.broadcast(parents.where(F.col("n_children") > limit).drop("n_children"))
-    calm = parents.where(F.col("n_children") <= limit).drop("n_children")
-    below = F.col("parent") == F.col("above")
-    found = nodes.join(busy, below).unionByName(nodes.join(busy, below, "left_anti").join(calm, below, "left"),
-                                                allowMissingColumns=True)
-    return found.select("node", "depth", "parent_conv_id", *FIGURES)
-
-
 def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """The nodes of the trie, and the node where each conversation ends.
 
@@ -144,8 +131,10 @@ def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None)
         return tails, chains.select("conv_id", last.alias("node"))
     nodes = spark.read.schema(level.withColumn("depth", F.lit(0)).schema).parquet(levels)
     parent = F.get("steps", F.col("depth") - 1).node
-    peeled = _with_parents(nodes.select("node", "depth", parent.alias("parent"), *FIGURES))
-    return peeled.unionByName(tails), chains.select("conv_id", last.alias("node"))
+    parents = nodes.where("n_children > 0").select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"),
+                                                   F.col("n_children").alias("matches"))
+    peeled = join_frequent(nodes.select("node", "depth", parent.alias("parent"), *FIGURES), parents, "parent", "matches", "left")
+    return peeled.drop("parent").unionByName(tails), chains.select("conv_id", last.alias("node"))
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
