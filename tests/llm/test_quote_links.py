@@ -1,5 +1,7 @@
 """Conversations rebuilt from made-up messages."""
 
+import random
+
 from emporia.llm.quote_links import linked_conversations, own_text, quote_levels
 
 
@@ -41,3 +43,31 @@ def test_long_chain_and_empty_table(spark):
     assert {(r.message_id, r.conversation_id, r.depth) for r in linked_conversations(table).collect()} == {
         (k, 3, k - 3) for k in range(3, 40)}
     assert linked_conversations(table.limit(0)).collect() == []
+
+
+def test_common_lines_link_nothing(spark):
+    """Mail with greetings and signatures; one reply quotes a message that nobody has, with a line that others hold."""
+    messages = {1: "Hello all,\nthe new printer stands on the second floor.\nThanks!", 2: "Thanks!\nSee you tomorrow at the station.",
+                3: "No idea.\n> Where did you put the blue folder with the contracts?\n> Thanks!",
+                4: "Great\n> the new printer stands on the second floor.\n> Thanks!", 5: "Thanks!", 6: "You're welcome\n> Thanks!"}
+    table = spark.createDataFrame(list(messages.items()), "message_id long, text string")
+    assert {r.message_id: r.parent_id for r in linked_conversations(table).collect()} == {1: None, 2: None, 3: None, 4: 1, 5: None, 6: 5}
+
+
+def test_matches_plain_linking(spark):
+    """Made-up mail: each message has lines of its own between a greeting and a signature that all share."""
+    rng = random.Random(2)
+    own, texts, expected = {}, {}, {}
+    for k in range(1, 120):
+        own[k] = ["Hello,", *(f"message {k} says thing {rng.random()}" for _ in range(rng.randrange(1, 5))), "Best wishes"]
+        answered = rng.choice([None, *range(max(1, k - 30), k)]) if k > 1 else None
+        quote = [] if answered is None else rng.sample(own[answered], rng.randrange(1, len(own[answered]) + 1))
+        quote += rng.choice([[], [], ["a line nobody wrote, longer than any other line in all of these messages" * 3]])
+        texts[k] = "\n".join([*own[k], "", *(f"> {line}" for line in quote)])
+        size = lambda lines: sum(len("".join(line.split())) for line in lines)
+        known = size(line for line in quote if line.startswith("message"))
+        whole = quote == own.get(answered)
+        expected[k] = answered if quote and (2 * known > size(quote) or whole) else None
+    table = spark.createDataFrame(list(texts.items()), "message_id long, text string")
+    assert {r.message_id: r.parent_id for r in linked_conversations(table).where("message_id > 15").collect()} == {
+        k: v for k, v in expected.items() if k > 15}
