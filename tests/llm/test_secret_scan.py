@@ -2,7 +2,7 @@
 
 import pytest
 
-from emporia.llm.secret_scan import candidates, example_findings, find_secrets, fit_secret_forest, redact
+from emporia.llm.secret_scan import candidates, example_findings, find_secrets, fit_secret_forest, redact, with_features
 
 KEY, OTHER = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b", "AKz81mQ0xT5LpW7cVb2N"
 
@@ -34,3 +34,20 @@ def test_findings_and_redaction(spark, forest):
     assert clean[5].text == "token=[SECRET] api_key: [SECRET]\nend"
     assert all(clean[k].text == texts[k] for k in (2, 3, 4, 7, 9))
     assert find_secrets(docs.limit(0), forest).collect() == []
+
+
+def test_short_passwords_and_keys_without_digits(spark, forest):
+    texts = {1: 'password = "Tr0ub4dor&3"', 2: "api_key: kqzvwxjhpltrnmbdqwrt, ok", 3: "PWD=hX7!pq2\n", 4: "password: required",
+             5: "the token = None and secret: string", 6: "password = getpass()", 7: "my secret: I like tea", None: "passwd: Kw9#plm2"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    secrets = find_secrets(docs, forest)
+    assert {r.doc_id: r.value for r in secrets.collect()} == {
+        1: "Tr0ub4dor&3", 2: "kqzvwxjhpltrnmbdqwrt", 3: "hX7!pq2", None: "Kw9#plm2"}
+    masked = {r.doc_id: r.text for r in redact(docs, secrets).collect()}
+    assert masked == texts | {1: 'password = "[SECRET]"', 2: "api_key: [SECRET], ok", 3: "PWD=[SECRET]\n", None: "passwd: [SECRET]"}
+
+
+def test_distance_to_a_credential_word_crosses_lines(spark):
+    rows = spark.createDataFrame([("x", "token or token\nis kept here: ", ""), ("x", "token is kept here: ", "")],
+                                 "value string, before string, after string")
+    assert [r.credential_distance for r in with_features(rows).collect()] == [15, 15]
