@@ -1,8 +1,9 @@
 """Near-duplicate embeddings by cross-polytope hashing.
 
-A fast Hadamard rotation turns a vector, and the nearest signed axis names its
-bucket. Several such tables, each also probed at the runner-up axes, bring close
-vectors together; cosines in double precision decide. Links found in the buckets
+Fast Hadamard rotations turn a vector, and the nearest signed axes after each name
+its bucket. The more vectors there are, the more rotations make up a name, so that
+buckets stay small. Several such tables, each also probed at the runner-up axes,
+bring close vectors together; cosines in double precision decide. Links found in the buckets
 give groups, and links are then counted among all members of a group. Large
 buckets and groups are compared block by block in separate tasks, and only a
 spanning forest of the links is ever written, never all pairs.
@@ -10,6 +11,7 @@ spanning forest of the links is ever written, never all pairs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,9 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emporia.llm.components import connected_components
+from emporia.llm.shingles import FACTOR, mix
 from emporia.llm.storage import saved
 
-TABLES = 8
+# Tables for each rotation in a bucket's name, and the vectors that a bucket may hold on average.
+TABLES_PER_ROTATION = 4
+VECTORS_PER_BUCKET = 10
 BLOCK = 1024
 ROWS_PER_TASK = 20_000
 
@@ -37,37 +42,51 @@ def hadamard(rows: np.ndarray) -> np.ndarray:
     return rows.reshape(count, size)
 
 
-def cross_polytope_buckets(vectors: np.ndarray, tables: int = TABLES, seed: int = 0) -> np.ndarray:
-    """Buckets of each vector, three for each table: two nearest signed axes, either one also replaced by its runner-up."""
-    size = 1 << max(1, int(np.ceil(np.log2(vectors.shape[1]))))
+def rotations_for(count: int, size: int) -> int:
+    """How many rotations name the buckets of `count` vectors of `size` components, two at least."""
+    return max(2, math.ceil(math.log(max(1, count / VECTORS_PER_BUCKET)) / math.log(2 * _padded(size))))
+
+
+def _padded(size: int) -> int:
+    return 1 << max(1, math.ceil(math.log2(size)))
+
+
+def cross_polytope_buckets(vectors: np.ndarray, rotations: int = 2, seed: int = 0) -> np.ndarray:
+    """Buckets of each vector: in each table that of all nearest signed axes, and those with one of them replaced by its runner-up."""
+    size = _padded(vectors.shape[1])
     padded = np.zeros((len(vectors), size))
     padded[:, :vectors.shape[1]] = vectors
     rng, found = np.random.default_rng(seed), []
-    for table in range(tables):
+    for table in range(TABLES_PER_ROTATION * rotations):
         axes = []
-        for _ in range(2):
+        for _ in range(rotations):
             turned = padded
             for _ in range(3):
                 turned = hadamard(turned * rng.choice([-1.0, 1.0], size)) / np.sqrt(size)
             best = np.argsort(-np.abs(turned), axis=1)[:, :2]
-            axes.append(2 * best + (np.take_along_axis(turned, best, 1) < 0))
-        (a, b), width = axes, 2 * size
-        found += [(table * width + x) * width + y for x, y in ((a[:, 0], b[:, 0]), (a[:, 1], b[:, 0]), (a[:, 0], b[:, 1]))]
+            axes.append((2 * best + (np.take_along_axis(turned, best, 1) < 0)).astype(np.uint64))
+        for replaced in range(rotations + 1):
+            name = np.full(len(vectors), table, np.uint64)
+            for k, axis in enumerate(axes):
+                name = mix(name * FACTOR + axis[:, int(k == replaced)])
+            found.append(name)
     return np.stack(found, axis=1)
 
 
-def _bucketed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _bucketed(count: int):
     """A row for every vector and bucket; vectors of different sizes never share one."""
-    for batch in batches:
-        sizes = batch.column(1).value_lengths().to_numpy(zero_copy_only=False)
-        for size in np.unique(sizes):
-            part = batch.filter(pa.array(sizes == size))
-            vectors = part.column(1).flatten().to_numpy(zero_copy_only=False).reshape(-1, size).astype(float)
-            buckets = cross_polytope_buckets(vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
-            rows = part.take(pa.array(np.repeat(np.arange(len(buckets)), buckets.shape[1])))
-            yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), rows.column(2),
-                                              pa.array(buckets.ravel() * 65536 + size)],
-                                             names=["id", "vector", "copies", "place"])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch.column(1).value_lengths().to_numpy(zero_copy_only=False)
+            for size in np.unique(sizes):
+                part = batch.filter(pa.array(sizes == size))
+                vectors = part.column(1).flatten().to_numpy(zero_copy_only=False).reshape(-1, size).astype(float)
+                buckets = cross_polytope_buckets(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), rotations_for(count, size))
+                rows = part.take(pa.array(np.repeat(np.arange(len(buckets)), buckets.shape[1])))
+                places = mix(buckets.ravel() + np.uint64(size)).view(np.int64)
+                yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), rows.column(2), pa.array(places)],
+                                                 names=["id", "vector", "copies", "place"])
+    return run
 
 
 def _in_blocks(rows: DataFrame) -> DataFrame:
@@ -153,7 +172,7 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     same = saved(rows.where(_usable("vector") & F.col("id").isNotNull()).groupBy("vector")
                  .agg(F.min("id").alias("id"), F.count("*").alias("copies")), "distinct_vectors").select("id", "vector", "copies")
     kind = same.schema["vector"].dataType.simpleString()
-    bucketed = same.mapInArrow(_bucketed, f"id long, vector {kind}, copies long, place long")
+    bucketed = same.mapInArrow(_bucketed(same.count()), f"id long, vector {kind}, copies long, place long")
     cells = saved(_in_blocks(bucketed), "bucket_cells")
     forest = cells.groupBy(_by_task(cells)).applyInPandas(_forest(threshold), "a long, b long")
     groups = saved(connected_components(forest), "vector_groups")

@@ -1,9 +1,10 @@
 """Links of close vectors against all cosines, on made-up vectors."""
 
 import numpy as np
+import pytest
 
 from emporia.llm import embedding_links
-from emporia.llm.embedding_links import hadamard, near_duplicate_vectors
+from emporia.llm.embedding_links import cross_polytope_buckets, hadamard, near_duplicate_vectors, rotations_for
 
 
 def test_hadamard_keeps_lengths():
@@ -37,3 +38,29 @@ def test_matches_all_cosines(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).collect() == []
+
+
+def _unit(rows):
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
+@pytest.mark.parametrize("size, count", [(64, 10 ** 4), (64, 10 ** 9), (256, 10 ** 6), (768, 10 ** 9)])
+def test_pairs_just_above_the_threshold_share_a_bucket(size, count):
+    rng = np.random.default_rng(7)
+    vectors, other = (_unit(rng.normal(size=(2000, size))) for _ in range(2))
+    across = _unit(other - (other * vectors).sum(axis=1, keepdims=True) * vectors)
+    close = 0.951 * vectors + np.sqrt(1 - 0.951 ** 2) * across
+    rotations = rotations_for(count, size)
+    shared = (cross_polytope_buckets(vectors, rotations)[:, :, None] == cross_polytope_buckets(close, rotations)[:, None, :]).any(axis=(1, 2))
+    assert shared.mean() >= 0.95
+
+
+def test_buckets_stay_small_as_vectors_grow():
+    rng = np.random.default_rng(8)
+    vectors = rng.normal(size=(40_000, 16))
+    met = []
+    for count in (400, 40_000):
+        buckets = cross_polytope_buckets(_unit(vectors[:count]), rotations_for(count, 16))
+        sizes = np.unique(buckets, return_counts=True)[1]
+        met.append((sizes * (sizes - 1)).sum() / count)
+    assert rotations_for(10 ** 9, 16) > rotations_for(40_000, 16) and met[1] < 100 * met[0] / 5
