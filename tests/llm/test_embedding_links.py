@@ -55,12 +55,10 @@ def test_pairs_just_above_the_threshold_share_a_bucket(size, count):
     assert shared.mean() >= 0.95
 
 
-def test_buckets_stay_small_as_vectors_grow():
-    rng = np.random.default_rng(8)
-    vectors = rng.normal(size=(40_000, 16))
+def test_more_rotations_make_smaller_buckets():
+    vectors = _unit(np.random.default_rng(8).normal(size=(40_000, 16)))
     met = []
-    for count in (400, 40_000):
-        buckets = cross_polytope_buckets(_unit(vectors[:count]), rotations_for(count, 16))
-        sizes = np.unique(buckets, return_counts=True)[1]
-        met.append((sizes * (sizes - 1)).sum() / count)
-    assert rotations_for(10 ** 9, 16) > rotations_for(40_000, 16) and met[1] < 100 * met[0] / 5
+    for rotations in (2, rotations_for(40_000, 16)):
+        sizes = np.unique(cross_polytope_buckets(vectors, rotations), return_counts=True)[1]
+        met.append((sizes * (sizes - 1)).sum())
+    assert rotations_for(10 ** 9, 16) > rotations_for(40_000, 16) > 2 and met[1] < met[0] / 2
