@@ -59,3 +59,17 @@ def elapsed_seconds(start: Column | str, end: Column | str) -> Column:
         return F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
 
     return F.datediff(F.to_date(e), F.to_date(s)).cast("long") * 86400 + (of_day(e) - of_day(s))
+
+
+def epoch_micros(c: Column | str) -> Column:
+    """Microseconds since 1970 of a zone-less timestamp."""
+    col = _col(c)
+    seconds = F.datediff(F.to_date(col), F.lit("1970-01-01").cast("date")).cast("long") * 86_400 \
+        + F.hour(col) * 3600 + F.minute(col) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), col) * 1_000_000).cast("long")
+
+
+def from_epoch_micros(c: Column | str) -> Column:
+    """The zone-less timestamp of microseconds since 1970."""
+    seconds = _col(c).cast("decimal(18,0)") * F.lit("0.000001").cast("decimal(7,6)")
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))

@@ -170,3 +170,50 @@ def service_level_reorder_points(candidates: DataFrame, level: float = 0.95, lea
     sims = simulate_lead_time_demand(candidates, lead_days, trials, seed, floor=0.01)
     return sims.groupBy("product_id").agg(
         F.round(F.percentile("demand", level), 1).alias("service_level_reorder_point"))
+
+
+def daily_units(sales: DataFrame) -> DataFrame:
+    """Units of each product on each date it sold, with the column names of sales lines."""
+    return sales.groupBy("product_id", F.to_date("order_date").alias("order_date")).agg(
+        F.sum("quantity").alias("quantity"))
+
+
+def backtest_reorder_points(daily: DataFrame, products: DataFrame, catalog: DataFrame, last_day: Column,
+                            test_days: int = 365, lead_days: int = 14) -> DataFrame:
+    """How often demand over the lead time went above a reorder point set before the test period.
+
+    `daily` holds units per product and date. The last `test_days` dates up to
+    `last_day` are tested and the earlier ones set the reorder points. A day's units
+    count in each of the overlapping windows of `lead_days` dates that hold it; windows
+    without sales need no row, as they can neither be the peak nor run short.
+    """
+    day = test_days - 1 - F.datediff(last_day, "order_date")
+    windows = test_days - lead_days + 1
+    points = reorder_points(stock_candidates(demand_stats(daily.where(day < 0)), products, catalog), lead_days).select(
+        "product_id", "recommended_reorder_point")
+    starts = F.sequence(F.greatest(day - lead_days + 1, F.lit(0)), F.least(day, F.lit(windows - 1)))
+    demand = (daily.where(day.between(0, test_days - 1)).select("product_id", "quantity", F.explode(starts).alias("start"))
+              .groupBy("product_id", "start").agg(F.sum("quantity").alias("demand")))
+    short = F.count_if(F.col("demand") > F.col("recommended_reorder_point"))
+    return (points.join(demand, "product_id", "left").groupBy("product_id", "recommended_reorder_point")
+            .agg((F.coalesce(F.sum("demand"), F.lit(0)) / windows).alias("mean_demand"),
+                 F.coalesce(F.max("demand"), F.lit(0)).alias("peak_demand"), short.alias("windows_short"))
+            .withColumn("short_share", F.col("windows_short") / windows))
+
+
+BACKTEST_REORDER_POINTS_SQL = f"""
+WITH s AS ({_SALES}), l AS (SELECT CAST(MAX(order_date) AS DATE) AS d FROM shop_orders),
+u AS (SELECT product_id, CAST(order_date AS DATE) AS d, SUM(quantity) AS units FROM s GROUP BY ALL),
+m AS (SELECT product_id, AVG(units) AS mean, stddev_samp(units) AS sd FROM u, l WHERE u.d <= l.d - 365
+      GROUP BY product_id HAVING COUNT(*) >= 40),
+p AS (SELECT product_id, CAST(greatest(0, ceil(mean * 14 + 2 * sd * sqrt(14))) AS BIGINT) AS point FROM m
+      WHERE product_id IN (SELECT product_id FROM products)
+        AND product_id IN (SELECT product_id FROM supplier_catalog WHERE stock_units IS NOT NULL)),
+w AS (SELECT l.d - 364 + CAST(k AS INTEGER) AS first FROM l, range(352) t(k)),
+x AS (SELECT p.product_id, p.point, w.first, COALESCE(SUM(u.units), 0) AS demand
+      FROM p CROSS JOIN w LEFT JOIN u ON u.product_id = p.product_id AND u.d BETWEEN w.first AND w.first + 13
+      GROUP BY ALL)
+SELECT product_id, point AS recommended_reorder_point, AVG(demand) AS mean_demand, CAST(MAX(demand) AS BIGINT) AS peak_demand,
+       COUNT(*) FILTER (demand > point) AS windows_short, COUNT(*) FILTER (demand > point) / 352 AS short_share
+FROM x GROUP BY product_id, point
+"""
