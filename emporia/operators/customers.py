@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from emporia.functions.components import connected_components
 from emporia.functions.money import line_amount, money, ratio
 from emporia.functions.text import strip_ws
 from emporia.operators.cleaning import SALES_LINES_SQL, dedupe_order_items
 from emporia.operators.segments import RFM_SEGMENTS_SQL
 from emporia.schemas import LINE_KEY
+from emporia.sources.stages import saved
 
 
 def _last_session_before(orders: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -175,3 +177,27 @@ def link_legacy_customers(customers: DataFrame, records: DataFrame) -> DataFrame
         (F.col("email_n") > 0).alias("email_match"),
         F.least("signup_date", "email_since", "person_since").alias("known_since"),
         F.least("email_segment", "person_segment")["marketing_segment"].alias("marketing_segment"))
+
+
+def unify_customers(customers: DataFrame, records: DataFrame) -> DataFrame:
+    """The person behind each account: accounts and tidied CRM records tied by equal emails, or equal names and cities.
+
+    Chains of any length count. The graph joins contact keys, not rows: a row with an
+    email and a name in a city ties these two keys, so a key shared by very many rows
+    adds only its distinct partners. Rows are then counted per person map-side.
+    """
+    email, name, city = (_matching_text(c) for c in ("email", "name", "city"))
+    by_email = F.concat(F.lit("email:"), email)
+    by_name = F.concat(F.lit("name:"), F.length(name).cast("string"), F.lit(":"), name, city)
+    own = F.concat(F.lit("account:"), F.col("customer_id").cast("string"))
+    keyed = saved(customers.select("customer_id", "name", "city", "email")
+                  .unionByName(records.select("name", "city", "email"), allowMissingColumns=True)
+                  .select("customer_id", by_email.alias("by_email"), by_name.alias("by_name"), own.alias("own")), "people")
+    groups = saved(connected_components(keyed.where("by_email IS NOT NULL AND by_name IS NOT NULL")
+                                        .select("by_email", "by_name")), "people")
+    rows = (keyed.select("customer_id", F.coalesce("by_email", "by_name", "own").alias("node")).where("node IS NOT NULL")
+            .join(groups, "node", "left").select("customer_id", F.coalesce("component", "node").alias("person")))
+    people = rows.groupBy("person").agg(F.min("customer_id").alias("person_id"), F.count("customer_id").alias("accounts"),
+                                        F.count_if(F.col("customer_id").isNull()).alias("crm_records"))
+    return (rows.where("customer_id IS NOT NULL").join(people, "person")
+            .select("customer_id", "person_id", "accounts", "crm_records"))

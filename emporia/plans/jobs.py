@@ -13,8 +13,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporia.operators import (audit, baskets, catalog, cleaning, contacts, customers, insights, inventory, quality,
-                               recommend, repeat_buyers, reports, segments, timeseries)
+from emporia.operators import (audit, baskets, catalog, cleaning, complaints, contacts, customers, demand, insights,
+                               inventory, migration, quality, recommend, repeat_buyers, reports, segments, timeseries, traffic)
 from emporia.plans import stages
 from emporia.sources import sql, tables, workspace
 from emporia.sources.stages import read_stage, write_stage
@@ -484,3 +484,51 @@ def predict_repeat_buyers(spark: SparkSession, source: str) -> DataFrame:
 def repeat_buyer_quality(spark: SparkSession, source: str) -> DataFrame:
     """How well the predictions rank repeat buyers, beside ranking by order count."""
     return _saved_predictions(spark, source)[1]
+
+
+def peak_concurrent_sessions(spark: SparkSession, source: str) -> DataFrame:
+    return traffic.peak_concurrent_sessions(TableSource(spark, source).web_sessions)
+
+
+def complaint_terms(spark: SparkSession, source: str) -> DataFrame:
+    t = TableSource(spark, source)
+    return complaints.complaint_terms(t.reviews, t.products)
+
+
+def backtest_reorder_points(spark: SparkSession, source: str) -> DataFrame:
+    """Daily units are saved once, as both the reorder points and the test read them."""
+    t, out = TableSource(spark, source), workspace.fresh_dir(spark, "backtest")
+    write_stage(inventory.daily_units(_sales(t)), out, "daily_units")
+    last_day = t.shop_orders.agg(F.to_date(F.max("order_date"))).scalar()
+    return inventory.backtest_reorder_points(read_stage(spark, out, "daily_units"), t.products, t.supplier_catalog, last_day)
+
+
+def unify_customers(spark: SparkSession, source: str) -> DataFrame:
+    t = TableSource(spark, source)
+    records = t.legacy_customers.transform(contacts.drop_junk_customers).transform(contacts.normalize_contacts)
+    return customers.unify_customers(t.customers, records)
+
+
+def segment_migration(spark: SparkSession, source: str) -> DataFrame:
+    t = TableSource(spark, source)
+    return migration.segment_migration(t.customers, t.shop_orders, _sales(t))
+
+
+def _saved_forecasts(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
+    t, out = TableSource(spark, source), workspace.fresh_dir(spark, "demand")
+    latest = t.shop_orders.agg(F.max("order_date")).first()[0]
+    units = demand.known_units(t.order_items, t.shop_orders, latest)
+    write_stage(demand.tested_forecast(units, t.products), out, "forecast_test")
+    write_stage(demand.forecast_error(read_stage(spark, out, "forecast_test")), out, "forecast_error")
+    write_stage(demand.forecast(units, t.products), out, "next_forecast")
+    return read_stage(spark, out, "forecast_test"), read_stage(spark, out, "forecast_error")
+
+
+def forecast_product_demand(spark: SparkSession, source: str) -> DataFrame:
+    """Forecast and actual units of the last four weeks; its error and the next four weeks' forecast are saved beside them."""
+    return _saved_forecasts(spark, source)[0].select("product_id", "expected_units", "actual_units")
+
+
+def product_demand_error(spark: SparkSession, source: str) -> DataFrame:
+    """How far the forecast was off, beside repeating the four weeks before."""
+    return _saved_forecasts(spark, source)[1]

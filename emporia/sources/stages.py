@@ -12,6 +12,8 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from emporia.sources.workspace import fresh_dir
+
 CSV_STAGE_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -61,3 +63,14 @@ def read_stage(spark: SparkSession, stage_dir: str, name: str, schema: T.StructT
         from emporia.sources.tables import conform
         df = conform(df, schema, name)
     return df
+
+
+def saved(df: DataFrame, name: str, *partition_by: str) -> DataFrame:
+    """`df` written as Parquet in a new shared folder, in parts by the columns given, and read back.
+
+    Later steps then depend on files that outlive any executor, and nothing
+    upstream is computed twice.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
