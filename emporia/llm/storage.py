@@ -4,21 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporia.sources.workspace import fresh_dir
+from emporia.sources.stages import saved
+
+__all__ = ["read_table", "saved"]
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table `name` of a corpus folder."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
-
-
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """`df` written as Parquet in the shared folder and read back.
-
-    Later steps then depend on files that outlive any executor, and nothing
-    upstream is computed twice.
-    """
-    spark = df.sparkSession
-    path = fresh_dir(spark, "corpus", name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
