@@ -1,7 +1,7 @@
 """Finding benchmark items inside documents by greedy string tiling.
 
-Documents and items that share a run of a few words are compared in full: the
-longest run of words that both still have unmarked is found with Karp-Rabin
+Documents and items are compared in full if the runs of a few words that they
+share could cover enough of the item: the longest run of words that both still have unmarked is found with Karp-Rabin
 hashes and marked in both, again and again, until only short runs are left. The
 marked share of an item then shows how much of it a document gives away, in
 whatever order its passages come.
@@ -80,35 +80,55 @@ def tiled_words(document: np.ndarray, item: np.ndarray, shortest: int) -> int:
     return int(b.marked.sum())
 
 
+class Seeds:
+    """The runs of `size` words of items, looked up together."""
+
+    def __init__(self, items: dict[int, np.ndarray], size: int):
+        self.size, self.lengths = size, {k: len(words) for k, words in items.items()}
+        self.runs = {k: window_hashes(words, size) for k, words in items.items()}
+        values = np.concatenate(list(self.runs.values()))
+        owners = np.repeat(list(self.runs), [len(x) for x in self.runs.values()])
+        places = np.concatenate([np.arange(len(x)) for x in self.runs.values()])
+        order = np.argsort(values, kind="stable")
+        self.values, self.owners, self.places = values[order], owners[order], places[order]
+
+    def within_reach(self, runs: np.ndarray, coverage: float) -> list[int]:
+        """The items of which the text's `runs` cover at least `coverage`, which tiling can't exceed."""
+        distinct = np.unique(runs)
+        first = np.searchsorted(self.values, distinct, "left")
+        counts = np.searchsorted(self.values, distinct, "right") - first
+        at = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        if not len(at):
+            return []
+        at = at[np.lexsort((self.places[at], self.owners[at]))]
+        owners, places = self.owners[at], self.places[at]
+        covered = np.full(len(at), self.size)
+        same = owners[1:] == owners[:-1]
+        covered[:-1][same] = np.minimum(np.diff(places)[same], self.size)
+        starts = np.flatnonzero(np.concatenate([[True], ~same]))
+        return [int(k) for k, words in zip(owners[starts], np.add.reduceat(covered, starts))
+                if words / self.lengths[k] >= coverage]
+
+
 def _matches(items: list[tuple[int, str]], seed_words: int, coverage: float):
     """For every text the items of which it covers at least `coverage`."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
         item_words = [content_words(text, known) for _, text in items]
-        seeds = {}
-        for size in {min(seed_words, len(words)) for words in item_words} - {0}:
-            at = [k for k, words in enumerate(item_words) if min(seed_words, len(words)) == size]
-            runs = [window_hashes(item_words[k], size) for k in at]
-            values, owners = np.concatenate(runs), np.repeat(at, [len(x) for x in runs])
-            order = np.argsort(values)
-            seeds[size] = values[order], owners[order]
+        seeds = [Seeds({k: words for k, words in enumerate(item_words) if min(seed_words, len(words)) == size}, size)
+                 for size in {min(seed_words, len(words)) for words in item_words} - {0}]
 
         def found(text: str | None) -> list[tuple[int, float]]:
             words, result = content_words(text, known), []
-            for size, (values, owners) in seeds.items():
-                runs = window_hashes(words, size)
-                first, last = np.searchsorted(values, runs, "left"), np.searchsorted(values, runs, "right")
-                hits = np.flatnonzero(first < last)
-                if not len(hits):
-                    continue
-                pairs = np.array([(owner, hit) for hit in hits for owner in set(owners[first[hit]:last[hit]])])
-                for owner in np.unique(pairs[:, 0]):
-                    shared, at = np.zeros(len(words) + 1, bool), pairs[pairs[:, 0] == owner, 1]
-                    for k in range(size):
+            for seed in seeds:
+                runs = window_hashes(words, seed.size)
+                for owner in seed.within_reach(runs, coverage):
+                    shared, at = np.zeros(len(words) + 1, bool), np.flatnonzero(np.isin(runs, seed.runs[owner]))
+                    for k in range(seed.size):
                         shared[at + k] = True
                     kept = shared[:-1] | shared[1:]
                     tokens = np.where(shared[:-1], words, np.uint64(0))[kept]
-                    share = tiled_words(tokens, item_words[owner], size) / len(item_words[owner])
+                    share = tiled_words(tokens, item_words[owner], seed.size) / len(item_words[owner])
                     if share >= coverage:
                         result.append((items[owner][0], share))
             return sorted(result)

@@ -4,7 +4,8 @@ import random
 
 import numpy as np
 
-from emporia.llm.decontamination import benchmark_matches, contaminated_documents, tiled_words
+from emporia.llm.decontamination import Seeds, benchmark_matches, contaminated_documents, tiled_words
+from emporia.llm.shingles import window_hashes
 
 
 def tiles(a, b, shortest):
@@ -59,3 +60,12 @@ def test_documents(spark):
     assert sorted(r.doc_id for r in contaminated_documents(docs, benchmark).collect()) == [10, 11, 13, 14]
     assert benchmark_matches(docs.limit(0), benchmark).collect() == []
     assert benchmark_matches(docs, benchmark.limit(0)).collect() == []
+
+
+def test_a_phrase_of_many_items_starts_no_tiling():
+    items = {k: np.array([1, 2, 3, 4, 5, *range(100 * k, 100 * k + 20)], np.uint64) for k in range(1, 2000)}
+    seeds = Seeds(items, 5)
+    text = np.concatenate([np.array([9, 1, 2, 3, 4, 5, 9], np.uint64), items[7][3:], items[8][:12]])
+    assert seeds.within_reach(window_hashes(text, 5), 0.8) == [7]
+    assert seeds.within_reach(window_hashes(text, 5), 0.2) == list(range(1, 2000))
+    assert seeds.within_reach(window_hashes(text[:3], 5), 0.2) == []
