@@ -1,6 +1,9 @@
 """The three stages and the incremental segments on the smallest tables."""
 
 import os
+import subprocess
+import sys
+import tempfile
 
 import pytest
 
@@ -51,3 +54,21 @@ def test_segments_from_batches_match_sql(spark, small, duck_for):
         incremental.refresh_segments(spark, state, name, tables.shop_orders.where(part), tables.order_items.where(part),
                                      tables.customers)
     assert_matches_sql(incremental.current_segments(spark, state), duck_for(small), segments.RFM_SEGMENTS_SQL)
+
+
+def test_saved_table_leaves_no_shuffle_files():
+    """In a session of its own, whose local folder the test can read."""
+    code = """
+import pathlib, sys, time
+from pyspark.sql import SparkSession
+from emporia.sources.stages import saved
+spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").config("spark.local.dir", sys.argv[1])
+         .config("spark.checkpoint.dir", sys.argv[1] + "/shared").getOrCreate())
+assert saved(spark.range(1000).groupBy("id").count(), "counts").count() == 1000
+time.sleep(2)
+print("left", sum(f.stat().st_size for f in pathlib.Path(sys.argv[1]).rglob("shuffle_*.data")))
+"""
+    done = subprocess.run([sys.executable, "-c", code, tempfile.mkdtemp(prefix="emporia-local-")],
+                          capture_output=True, text=True, timeout=120)
+    assert done.returncode == 0, done.stderr
+    assert int(done.stdout.split("left")[-1]) < 1000
