@@ -2,10 +2,11 @@
 
 Markup that names its role is taken at its word: articles are kept, and
 navigation, footers, forms, adverts and comments are dropped. All other text is
-judged by the suffixes of a host's pages, sorted into classes by their first
-words: runs of words that come back on several pages are boilerplate, and what is
-unique to a page stays. The suffixes are dealt to tasks by host and first words,
-so equal runs meet however many pages a host has.
+judged by a suffix array of each host's pages: runs of words that come back on
+several pages are boilerplate, and what is unique to a page stays. Spark sorts the
+suffixes in ranges of their first words, so suffixes that share a run are
+neighbours however many pages a host has, and a run on very many pages is spread
+over tasks.
 """
 
 from __future__ import annotations
@@ -119,25 +120,60 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for every word of the unmarked text of a page from which RUN_WORDS words follow, with a hash of these.
+    """A row for every word of the unmarked text of a page from which RUN_WORDS words follow, with these as sort key.
 
-    `content` tells pages with different unmarked text apart, so that copies of a page count as one.
+    A word takes four bytes of its hash in the key; later words don't change which
+    runs are shared, so they are left out. `content` tells pages with different
+    unmarked text apart, so that copies of a page count as one.
     """
     known = WordHashes()
     for batch in batches:
-        rows, runs, places, contents = [], [], [], []
+        rows, runs, places, contents = [], [np.empty((0, RUN_WORDS), ">u4")], [], []
         for k, texts in enumerate(batch.column("free").to_pylist()):
             words = np.concatenate([np.empty(0, np.uint64), *[word_hashes(text, known) for text in texts]])
-            found = window_hashes(words, RUN_WORDS)
-            rows.append(np.full(len(found), k))
-            runs.append(found)
-            places.append(np.arange(len(found)))
-            contents.append(np.full(len(found), window_hashes(words, len(words))[0] if len(words) else 0, np.uint64))
+            count = max(0, len(words) - RUN_WORDS + 1)
+            if count:
+                runs.append(np.lib.stride_tricks.sliding_window_view((words >> np.uint64(32)).astype(">u4"), RUN_WORDS))
+            rows.append(np.full(count, k))
+            places.append(np.arange(count))
+            contents.append(np.full(count, window_hashes(words, len(words))[0] if count else 0, np.uint64))
         at = pa.array(np.concatenate(rows))
+        keys = pa.FixedSizeBinaryArray.from_buffers(pa.binary(4 * RUN_WORDS), len(at), [None, pa.py_buffer(np.concatenate(runs).tobytes())])
         yield pa.RecordBatch.from_arrays(
-            [batch.column("row").take(at), batch.column("host").take(at), batch.column("marked").take(at),
-             *[pa.array(np.concatenate(x).view(np.int64)) for x in (runs, contents, places)]],
-            names=["row", "host", "marked", "run", "content", "start"])
+            [*[batch.column(name).take(at) for name in ("row", "host", "marked")], keys.cast(pa.binary()),
+             *[pa.array(np.concatenate(x).view(np.int64)) for x in (contents, places)]],
+            names=["row", "host", "marked", "words", "content", "start"])
+
+
+def _shared_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs that enough neighbours in a sorted part of the suffix array begin with, with their pages and suffixes.
+
+    The first and last run of a batch may go on in the next one, so they are given whatever their pages.
+    """
+    for batch in batches:
+        if not len(batch):
+            continue
+        hosts, words = batch.column("host").to_numpy(), batch.column("words")
+        keys = np.frombuffer(b"".join(words.to_pylist()), ">u4").reshape(-1, RUN_WORDS)
+        new = np.flatnonzero(np.append(True, (hosts[1:] != hosts[:-1]) | (keys[1:] != keys[:-1]).any(axis=1)))
+        pages, matches = np.diff(np.append(new, len(keys))), np.add.reduceat(batch.column("n").to_numpy(), new)
+        given = pages >= RUN_PAGES
+        given[[0, -1]] = True
+        at = pa.array(new[given])
+        yield pa.RecordBatch.from_arrays([batch.column("host").take(at), words.take(at), pa.array(pages[given]), pa.array(matches[given])],
+                                         names=["host", "words", "pages", "matches"])
+
+
+def common_runs(suffixes: DataFrame) -> DataFrame:
+    """The runs of RUN_WORDS words that stand on RUN_PAGES different pages of a host or more, by a suffix array.
+
+    `suffixes` has host, words and content; the result has host, words and
+    `matches`, the number of suffixes that begin with the run.
+    """
+    array = (suffixes.groupBy("host", "words", "content").agg(F.count("*").alias("n"))
+             .repartitionByRange("host", "words", "content").sortWithinPartitions("host", "words", "content"))
+    return (array.mapInArrow(_shared_runs, "host long, words binary, pages long, matches long").groupBy("host", "words")
+            .agg(F.sum("pages").alias("pages"), F.sum("matches").alias("matches")).where(F.col("pages") >= RUN_PAGES).drop("pages"))
 
 
 def _unique_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,12 +206,11 @@ def main_text(pages: DataFrame) -> DataFrame:
     marked = F.array_contains("kinds", ARTICLE)
     free = F.filter("texts", lambda _, k: F.get("kinds", k) == FREE)
     suffixes = saved(parsed.where(F.array_contains("kinds", FREE)).select(
-        "row", F.coalesce("host", F.lit("")).alias("host"), marked.alias("marked"), free.alias("free")).mapInArrow(
-        _suffixes, "row long, host string, marked boolean, run long, content long, start long")
-        .select("row", "marked", F.xxhash64("host", "run").alias("run"), "content", "start"), "suffixes")
-    repeated = saved(suffixes.groupBy("run", "content").agg(F.count("*").alias("n")).groupBy("run").agg(
-        F.count("*").alias("pages"), F.sum("n").alias("matches")).where(F.col("pages") >= RUN_PAGES).select("run", "matches"), "runs")
-    covered = (join_frequent(suffixes.where(~F.col("marked")).select("row", "run", "start"), repeated, "run", "matches")
+        "row", F.xxhash64(F.coalesce("host", F.lit(""))).alias("host"), marked.alias("marked"), free.alias("free")).mapInArrow(
+        _suffixes, "row long, host long, marked boolean, words binary, content long, start long"), "suffixes")
+    run = F.xxhash64("host", "words").alias("run")
+    repeated = saved(common_runs(suffixes).select(run, "matches"), "runs")
+    covered = (join_frequent(suffixes.where(~F.col("marked")).select("row", run, "start"), repeated, "run", "matches")
                .groupBy("row").agg(F.collect_list("start").alias("starts")))
     plain = parsed.where(~marked).join(covered, "row", "left").select("page_id", "url", "texts", "starts").mapInArrow(
         _unique_text, "page_id long, url string, text string")

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from emporia.llm.main_text import main_text, page_blocks
+from emporia.llm.main_text import common_runs, main_text, page_blocks
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{a:b}</style><script>var t="</p>";</script></head>
 <body class="no-sidebar"><nav><ul><li>Home</li></ul></nav><!-- <p>x</p> --><div class="ad">Buy</div><article><h1>A &amp; B</h1>
@@ -74,6 +74,18 @@ def test_a_notice_goes_whatever_the_size_of_the_host(spark, size):
     assert main_text(pages).where("text LIKE '%terms%' OR text NOT LIKE 'w%'").count() == 0
 
 
+def test_suffix_array_finds_runs_across_its_parts(spark):
+    """A run on most pages fills several sorted parts; runs of two pages, or of two hosts, are not common."""
+    run, rare = bytes(31) + b"\x01", bytes(31) + b"\x02"
+    rows = [(1, run, k) for k in range(3000)] * 2 + [(1, rare, 1), (1, rare, 2), (1, rare, 2), (2, rare, 3), (2, run, 1)]
+    suffixes = spark.createDataFrame(rows, "host long, words binary, content long")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        assert [tuple(r) for r in common_runs(suffixes).collect()] == [(1, run, 6000)]
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
 def test_pages(spark):
     menu = "<div>Home News Sport Weather Travel Shop Contact</div><div>All about us and more</div>"
     pages = [(k, f"http://h.org/{k}", f"{menu}<p>{' '.join(f'w{k}x{i}' for i in range(30))}</p>") for k in range(5)]
