@@ -4,7 +4,7 @@ import math
 
 import numpy as np
 import pytest
-
+from pyspark.sql import functions as F
 
 from emporia.operators import contacts, inventory
 from emporia.plans import jobs
@@ -140,3 +140,14 @@ def test_approx_price_outliers_only_differ_between_fences(spark, sf_dir):
         elif r.price_outlier != exact[r.product_id]:
             p = r.unit_price
             assert min(low, a_low) <= p <= max(low, a_low) or min(high, a_high) <= p <= max(high, a_high)
+
+
+def test_service_levels_shuffle_candidates_not_trials(spark):
+    """Made-up products; each level is the quantile of the product's own trials, though batches cut them apart."""
+    cands = spark.createDataFrame([(k, 1.0 + k, 0.5) for k in range(40)], "product_id long, mean_daily_demand double, std_daily_demand double")
+    points = inventory.service_level_reorder_points(cands, trials=3001)
+    plan = points._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate") < plan.index("Exchange")
+    trials = inventory.simulate_lead_time_demand(cands, trials=3001, floor=0.01).groupBy("product_id").agg(
+        F.round(F.percentile("demand", 0.95), 1).alias("level"))
+    assert sorted(map(tuple, points.collect())) == sorted(map(tuple, trials.collect()))
