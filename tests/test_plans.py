@@ -50,6 +50,18 @@ def test_sales_lines_shuffle_order_lines_once(spark, sf_dir):
     assert not any("product_id" in line for line in exchanges)
 
 
+@pytest.mark.parametrize("job", [jobs.rfm_metrics])
+def test_parts_of_order_lines_are_not_merged(spark, sf_dir, job):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        plan = _plan(job(spark, sf_dir))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    by_order = [line for line in plan.splitlines() if "Exchange hashpartitioning(order_id" in line]
+    assert any("REPARTITION_BY_NUM" in line for line in by_order)
+
+
 def test_previous_order_is_not_a_per_customer_window(spark, sf_dir):
     plan = _plan(jobs.repeat_purchase_interval(spark, sf_dir))
     windows = [line for line in plan.splitlines() if "Window [" in line and "lag(" in line]
