@@ -58,3 +58,8 @@ def test_very_many_products_match_plain_sums(spark):
         expected += [(c, rank + 1, p, -s) for rank, (s, p) in enumerate(ranked)]
     similarity = recommend.product_similarity(matrix)
     assert_rows_equal(rows_of(recommend.recommend_products(matrix, similarity, customers=asked)), expected)
+
+
+def test_blocks_are_no_wider_than_the_products():
+    """A run of columns beyond the last product would be multiplied for every customer, all zeros."""
+    assert [recommend._run_width(products) for products in (1, 80, 2_000, 20_000)] == [1, 80, 2_000, 200]
