@@ -72,3 +72,15 @@ print("left", sum(f.stat().st_size for f in pathlib.Path(sys.argv[1]).rglob("shu
                           capture_output=True, text=True, timeout=120)
     assert done.returncode == 0, done.stderr
     assert int(done.stdout.split("left")[-1]) < 1000
+
+
+def test_lines_are_joined_to_their_orders_once(spark, finished):
+    """The later stages read the joined lines, not the two tables; an order id found twice marks its lines once."""
+    lines = spark.createDataFrame([(1, 7, 2, 5.0, 0.0), (1, 8, -1, 5.0, 0.0), (2, 7, 1, 5.0, 0.0), (3, 7, 1, 5.0, 0.0)],
+                                  "order_id long, product_id long, quantity int, unit_price double, discount double")
+    orders = spark.sql("SELECT * FROM VALUES (1L, 10L, TIMESTAMP_NTZ '2024-01-01'), (2L, 10L, TIMESTAMP_NTZ '2024-01-02'), "
+                       "(2L, 11L, TIMESTAMP_NTZ '2024-01-03') AS t(order_id, customer_id, order_date)")
+    placed = stages.placed_lines(lines, orders).select("order_id", "product_id", "customer_id", "first_match")
+    assert_rows_equal(rows_of(placed), [(1, 7, 10, True), (1, 8, 10, True), (2, 7, 10, True), (2, 7, 11, False)])
+    inputs = stages._clean_inputs(spark, finished[0])
+    assert inputs["lines"].inputFiles() and all("/placed_lines/" in file for file in inputs["lines"].inputFiles())
