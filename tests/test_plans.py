@@ -50,7 +50,8 @@ def test_sales_lines_shuffle_order_lines_once(spark, sf_dir):
     assert not any("product_id" in line for line in exchanges)
 
 
-@pytest.mark.parametrize("job", [jobs.category_revenue, jobs.rfm_metrics, jobs.frequently_bought_together])
+@pytest.mark.parametrize("job", [jobs.category_revenue, jobs.top_customers, jobs.rfm_metrics,
+                                 jobs.frequently_bought_together])
 def test_parts_of_order_lines_are_not_merged(spark, sf_dir, job):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     try:
