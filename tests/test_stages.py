@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from emporia.operators import segments
+from emporia.operators import audit, segments
 from emporia.plans import incremental, stages
 from emporia.sources.stages import read_stage
 from emporia.sources.tables import load_tables
@@ -74,6 +74,14 @@ print("left", sum(f.stat().st_size for f in pathlib.Path(sys.argv[1]).rglob("shu
     assert int(done.stdout.split("left")[-1]) < 1000
 
 
+def test_audit_counts_the_saved_order_lines(spark, small, finished):
+    tables = load_tables(spark, small)
+    lines = read_stage(spark, finished[0], "order_lines", stages.ORDER_LINES)
+    assert_rows_equal(rows_of(read_stage(spark, finished[0], "cleaning_audit")), rows_of(audit.cleaning_audit(tables)))
+    found = {(r["table"], r["metric"]): r["value"] for r in audit.cleaning_audit(tables, lines.limit(5)).collect()}
+    assert found["order_items", "rows_clean"] == 5
+
+
 def test_lines_are_joined_to_their_orders_once(spark, finished):
     """The later stages read the joined lines, not the two tables; an order id found twice marks its lines once."""
     lines = spark.createDataFrame([(1, 7, 2, 5.0, 0.0), (1, 8, -1, 5.0, 0.0), (2, 7, 1, 5.0, 0.0), (3, 7, 1, 5.0, 0.0)],
