@@ -75,6 +75,17 @@ def test_moves_between_segments_follow_each_months_own_segments(spark, sf_dir):
     assert found == expected
 
 
+def test_all_months_share_the_passes_over_the_customers(spark, sf_dir):
+    t, tracker = TableSource(spark, sf_dir), spark.sparkContext.statusTracker()
+
+    def jobs_until(end):
+        orders, known = t.shop_orders.where(F.col("order_date") < end), set(tracker.getJobIdsForGroup())
+        migration.segment_migration(t.customers, orders, sales_lines(t.order_items, orders)).collect()
+        return len(set(tracker.getJobIdsForGroup()) - known)
+
+    assert jobs_until("2022-11-01") <= jobs_until("2022-03-01") + 5
+
+
 def test_no_orders_no_moves(spark, sf_dir):
     t = TableSource(spark, sf_dir)
     none = t.shop_orders.limit(0)

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from emporia.functions.quantiles import quantiles
+from emporia.functions.quantiles import quantiles, quantiles_by
 
 PROBS = [0.0, 0.2, 0.25, 0.4, 0.5, 0.6, 0.75, 0.8, 1.0]
 
@@ -51,3 +51,15 @@ def test_exact_whatever_the_sketch_says(spark, monkeypatch):
     monkeypatch.setattr("emporia.functions.quantiles.ACCURACY", 10)
     df = spark.range(5000).selectExpr("CAST(xxhash64(id) % 100000 AS double) AS x")
     assert np.allclose(quantiles(df, ["x"], PROBS)["x"], np.quantile(df.toPandas().x, PROBS), rtol=0, atol=1e-9)
+
+
+def test_groups_have_exact_quantiles_of_their_own(spark):
+    rng = np.random.default_rng(5)
+    rows = [(g, float(x), int(k)) for g, n in ((1, 1), (2, 7), (3, 4000))
+            for x, k in zip(rng.normal(0, 10.0 ** g, n), rng.integers(0, 4, n))]
+    df = spark.createDataFrame(rows + [(3, None, None), (4, None, 2), (5, None, None)], "g int, x double, k int")
+    got = quantiles_by(df, "g", ["x", "k"], PROBS)
+    for g in (1, 2, 3):
+        for i, c in enumerate("xk", 1):
+            assert np.allclose(got[g][c], np.quantile([r[i] for r in rows if r[0] == g], PROBS), rtol=0, atol=1e-9)
+    assert got[4] == {"x": [None] * len(PROBS), "k": [2.0] * len(PROBS)} and 5 not in got
