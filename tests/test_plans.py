@@ -2,7 +2,9 @@
 
 import pytest
 
+from emporia.operators import audit, quality
 from emporia.plans import jobs
+from emporia.sources.tables import load_tables
 
 JVM_ONLY = ["category_revenue", "top_customers", "monthly_revenue_trend", "payment_mix_by_country",
             "city_revenue_per_customer", "sales_lines", "rfm_metrics", "demand_stats", "session_conversion",
@@ -63,6 +65,13 @@ def test_parts_of_order_lines_are_not_merged(spark, sf_dir, job):
     assert any("REPARTITION_BY_NUM" in line for line in by_order)
 
 
+def test_checked_order_lines_are_not_merged(spark, sf_dir):
+    t = load_tables(spark, sf_dir)
+    for checked in (quality.quarantine_order_lines(t.order_items, t.shop_orders, t.products), audit.cleaning_audit(t)):
+        by_order = [line for line in _plan(checked).splitlines() if "Exchange hashpartitioning(order_id" in line]
+        assert any("REPARTITION_BY_NUM" in line for line in by_order)
+
+
 def test_previous_order_is_not_a_per_customer_window(spark, sf_dir):
     plan = _plan(jobs.repeat_purchase_interval(spark, sf_dir))
     windows = [line for line in plan.splitlines() if "Window [" in line and "lag(" in line]

@@ -92,3 +92,10 @@ def test_lines_are_joined_to_their_orders_once(spark, finished):
     assert_rows_equal(rows_of(placed), [(1, 7, 10, True), (1, 8, 10, True), (2, 7, 10, True), (2, 7, 11, False)])
     inputs = stages._clean_inputs(spark, finished[0])
     assert inputs["lines"].inputFiles() and all("/placed_lines/" in file for file in inputs["lines"].inputFiles())
+
+
+def test_saved_order_lines_stay_in_small_parts(spark, finished):
+    """Their parts follow the session's shuffle partitions; they are not merged by their size on disk."""
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for name in ("order_lines", "placed_lines"):
+        assert len(read_stage(spark, finished[0], name).inputFiles()) == parts
